@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.operators import catalog, extract, features, indexing, integrity, prune, split
-from tastemap.operators import summaries
+from tastemap.operators import evaluation, factors, summaries
 from tastemap.plans.run import RecommenderRun
 from tastemap.sources import SourceTables
 
@@ -176,7 +176,62 @@ def reference_integrity_report(spark: SparkSession, root: str) -> DataFrame:
     return integrity.reference_integrity_report(SourceTables(spark, root))
 
 
+# models and scoring -----------------------------------------------------------------------
+def factors_init(spark: SparkSession, root: str) -> DataFrame:
+    """Seeded starting factors of a 25-component model, biases 0."""
+    return factors.init_factors(RecommenderRun(spark, root).index)
+
+
+def recommend_top_k(spark: SparkSession, root: str) -> DataFrame:
+    """The best twenty unseen items of each evaluation kid, on stand-in factors."""
+    run = RecommenderRun(spark, root)
+    users, items = run.stand_in
+    return evaluation.recommend_top_k(users, items, run.chosen_users, run.eval_train)
+
+
+def batch_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Twenty new items for every kid, skipping everything the kid kept, on stand-in factors."""
+    run = RecommenderRun(spark, root)
+    users, items = run.stand_in
+    top = evaluation.recommend_top_k(users, items, users, run.matrix)
+    return (top.join(indexing.user_ids(run.index), "user_idx")
+            .join(indexing.item_ids(run.index), "item_idx")
+            .select("uid", "mid", "score", "rank"))
+
+
+def precision_at_k(spark: SparkSession, root: str) -> DataFrame:
+    """Test and train precision at 5 and 20 per evaluation kid, on stand-in factors."""
+    run = RecommenderRun(spark, root)
+    users, items = run.stand_in
+    return evaluation.precision_at_k(users, items, run.test, run.eval_train, run.chosen_users)
+
+
+def recall_at_k(spark: SparkSession, root: str) -> DataFrame:
+    """Test recall at 20 per evaluation kid, on stand-in factors."""
+    run = RecommenderRun(spark, root)
+    users, items = run.stand_in
+    return evaluation.recall_at_k(users, items, run.test, run.eval_train, run.chosen_users)
+
+
+def ranking_auc(spark: SparkSession, root: str) -> DataFrame:
+    """Test AUC per evaluation kid, on stand-in factors."""
+    run = RecommenderRun(spark, root)
+    users, items = run.stand_in
+    return evaluation.ranking_auc(users, items, run.test, run.eval_train, run.chosen_users)
+
+
+def model_evaluation_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Mean test precision, recall and AUC and mean train precision, on stand-in factors."""
+    run = RecommenderRun(spark, root)
+    users, items = run.stand_in
+    args = (users, items, run.test, run.eval_train, run.chosen_users)
+    return evaluation.evaluation_summary(evaluation.precision_at_k(*args),
+                                         evaluation.recall_at_k(*args),
+                                         evaluation.ranking_auc(*args))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in
            {"DataFrame", "SparkSession", "F", "catalog", "extract", "features", "indexing",
-            "integrity", "prune", "split", "summaries", "RecommenderRun", "SourceTables",
+            "integrity", "prune", "split", "summaries", "evaluation", "factors",
+            "RecommenderRun", "SourceTables",
             "annotations"}]

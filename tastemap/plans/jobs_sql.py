@@ -256,3 +256,90 @@ REFERENCE_INTEGRITY_REPORT_SQL = "\nUNION ALL\n".join(
   count(*) FILTER (WHERE c.{cc} IS NULL) AS n_null,
   count(*) FILTER (WHERE c.{cc} IS NOT NULL AND c.{cc} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL)) AS n_orphan
 FROM {c} c""" for c, cc, p, pc in _FOREIGN_KEYS)
+
+# scoring on stand-in factors ------------------------------------------------------------
+# item i takes the vector at position i mod N of the vector table ordered by vec_id,
+# user u the one at (7u + 3) mod N; scores are dot products
+STAND_IN = SPLIT + """,
+vecs AS (SELECT row_number() OVER (ORDER BY vec_id) - 1 AS pos,
+                CAST(embedding AS DOUBLE[]) AS v FROM embeddings),
+n_vecs AS (SELECT count(*) AS n FROM embeddings),
+ufac AS (SELECT u.user_idx, v.v FROM user_index u CROSS JOIN n_vecs
+         JOIN vecs v ON v.pos = (7 * u.user_idx + 3) % n_vecs.n),
+ifac AS (SELECT i.item_idx, v.v FROM item_index i CROSS JOIN n_vecs
+         JOIN vecs v ON v.pos = i.item_idx % n_vecs.n),
+eval_train AS (SELECT user_idx, item_idx FROM split
+               WHERE split = 'train' AND user_idx IN (SELECT user_idx FROM chosen)),
+test AS (SELECT user_idx, item_idx FROM split
+         WHERE split = 'test' AND user_idx IN (SELECT user_idx FROM chosen)),
+scores AS (SELECT u.user_idx, i.item_idx, list_dot_product(u.v, i.v) AS score
+           FROM ufac u JOIN chosen c USING (user_idx) CROSS JOIN ifac i),
+unseen_ranked AS (
+  SELECT s.user_idx, s.item_idx, s.score,
+    row_number() OVER (PARTITION BY s.user_idx ORDER BY s.score DESC, s.item_idx) AS rank
+  FROM scores s LEFT JOIN eval_train e USING (user_idx, item_idx) WHERE e.item_idx IS NULL),
+all_ranked AS (
+  SELECT user_idx, item_idx, score,
+    row_number() OVER (PARTITION BY user_idx ORDER BY score DESC, item_idx) AS rank
+  FROM scores),
+precision AS (
+  SELECT u.user_idx, 'test' AS split, CAST(k.k AS INTEGER) AS k,
+    (SELECT count(*) FROM unseen_ranked r JOIN test t USING (user_idx, item_idx)
+     WHERE r.user_idx = u.user_idx AND r.rank <= k.k) / k.k AS precision
+  FROM (SELECT DISTINCT user_idx FROM test) u CROSS JOIN (VALUES (5), (20)) k(k)
+  UNION ALL
+  SELECT u.user_idx, 'train' AS split, CAST(k.k AS INTEGER) AS k,
+    (SELECT count(*) FROM all_ranked r JOIN eval_train t USING (user_idx, item_idx)
+     WHERE r.user_idx = u.user_idx AND r.rank <= k.k) / k.k AS precision
+  FROM (SELECT DISTINCT user_idx FROM eval_train) u CROSS JOIN (VALUES (5), (20)) k(k)),
+recall AS (
+  SELECT t.user_idx, CAST(20 AS INTEGER) AS k,
+    count(r.item_idx) / count(*) AS recall
+  FROM test t LEFT JOIN unseen_ranked r ON r.user_idx = t.user_idx
+    AND r.item_idx = t.item_idx AND r.rank <= 20
+  GROUP BY t.user_idx),
+negatives AS (
+  SELECT s.user_idx, s.score FROM scores s
+  LEFT JOIN eval_train e USING (user_idx, item_idx)
+  LEFT JOIN test t USING (user_idx, item_idx)
+  WHERE e.item_idx IS NULL AND t.item_idx IS NULL),
+auc AS (
+  SELECT p.user_idx,
+    (count(n.score) FILTER (WHERE p.score > n.score)
+      + 0.5 * count(n.score) FILTER (WHERE p.score = n.score)) / nullif(count(n.score), 0)
+      AS auc
+  FROM (SELECT s.user_idx, s.score FROM scores s JOIN test USING (user_idx, item_idx)) p
+  LEFT JOIN negatives n USING (user_idx)
+  GROUP BY p.user_idx)"""
+
+RECOMMEND_TOP_K_SQL = "WITH " + STAND_IN + """
+SELECT user_idx, item_idx, score, CAST(rank AS INTEGER) AS rank FROM unseen_ranked
+WHERE rank <= 20"""
+
+PRECISION_AT_K_SQL = "WITH " + STAND_IN + "\nSELECT user_idx, split, k, precision FROM precision"
+
+RECALL_AT_K_SQL = "WITH " + STAND_IN + "\nSELECT user_idx, k, recall FROM recall"
+
+RANKING_AUC_SQL = "WITH " + STAND_IN + "\nSELECT user_idx, auc FROM auc"
+
+MODEL_EVALUATION_SUMMARY_SQL = "WITH " + STAND_IN + """
+SELECT 'test_precision_at_20' AS metric, avg(precision) AS value, count(*) AS n_users
+FROM precision WHERE split = 'test' AND k = 20
+UNION ALL
+SELECT 'train_precision_at_20', avg(precision), count(*) FROM precision
+WHERE split = 'train' AND k = 20
+UNION ALL
+SELECT 'test_recall_at_20', avg(recall), count(*) FROM recall
+UNION ALL
+SELECT 'test_auc', avg(auc), count(auc) FROM auc"""
+
+BATCH_RECOMMENDATIONS_SQL = "WITH " + STAND_IN + """,
+every_score AS (SELECT u.user_idx, i.item_idx, list_dot_product(u.v, i.v) AS score
+                FROM ufac u CROSS JOIN ifac i),
+fresh AS (
+  SELECT s.user_idx, s.item_idx, s.score,
+    row_number() OVER (PARTITION BY s.user_idx ORDER BY s.score DESC, s.item_idx) AS rank
+  FROM every_score s LEFT JOIN cells c USING (user_idx, item_idx) WHERE c.item_idx IS NULL)
+SELECT u.uid, i.mid, f.score, CAST(f.rank AS INTEGER) AS rank
+FROM fresh f JOIN user_index u USING (user_idx) JOIN item_index i USING (item_idx)
+WHERE f.rank <= 20"""

@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemap.operators import extract, features, indexing, prune, split
+from tastemap.operators import extract, features, indexing, prune, scoring, split
 from tastemap.session import cut_lineage
 from tastemap.sources import SourceTables
 
@@ -127,6 +127,12 @@ class RecommenderRun:
     def user_attributes(self) -> DataFrame:
         return features.user_attributes(self.history, self.pairs)
 
+    @cached_property
+    def stand_in(self) -> tuple[DataFrame, DataFrame]:
+        """(user_factors, item_factors) borrowed from the vector table, for the scoring path."""
+        users, items = scoring.stand_in_factors(self.tables.embeddings(), self.index)
+        return cut_lineage(users), cut_lineage(items)
+
     def counts(self) -> dict[str, int]:
         """Users and items of the index, for sizing factor tables."""
         row = (self.index.groupBy().agg(
