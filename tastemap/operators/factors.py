@@ -34,3 +34,17 @@ def user_factors(model: DataFrame) -> DataFrame:
 
 def item_factors(model: DataFrame) -> DataFrame:
     return model.where(F.col("side") == "item").select(F.col("idx").alias("item_idx"), "factors")
+
+
+def scoring_factors(model: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(user_factors, item_factors) whose dot product is the model's ranking score.
+
+    The user bias is the same for every item of a user, so it cannot change a ranking;
+    the item bias rides along as one more component, against a constant 1 on the user side.
+    """
+    users = model.where(F.col("side") == "user").select(
+        F.col("idx").alias("user_idx"), F.concat("factors", F.array(F.lit(1.0))).alias("factors"))
+    items = model.where(F.col("side") == "item").select(
+        F.col("idx").alias("item_idx"),
+        F.concat("factors", F.array(F.col("bias").cast("double"))).alias("factors"))
+    return users, items

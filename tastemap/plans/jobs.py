@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.operators import catalog, extract, features, indexing, integrity, prune, split
-from tastemap.operators import evaluation, factors, summaries
+from tastemap.operators import evaluation, factors, summaries, training
 from tastemap.plans.run import RecommenderRun
 from tastemap.sources import SourceTables
 
@@ -230,8 +230,28 @@ def model_evaluation_summary(spark: SparkSession, root: str) -> DataFrame:
                                          evaluation.ranking_auc(*args))
 
 
+def _fit(spark: SparkSession, root: str, loss: str, epochs: int) -> DataFrame:
+    run = RecommenderRun(spark, root)
+    return training.model_of(training.fit(run.index, run.train, epochs, loss))
+
+
+def train_warp(spark: SparkSession, root: str, epochs: int = 1) -> DataFrame:
+    """Kid and item factors trained with the WARP loss on the train cells."""
+    return _fit(spark, root, "warp", epochs)
+
+
+def train_bpr(spark: SparkSession, root: str, epochs: int = 1) -> DataFrame:
+    """Kid and item factors trained with the BPR loss on the train cells."""
+    return _fit(spark, root, "bpr", epochs)
+
+
+def train_warp_kos(spark: SparkSession, root: str, epochs: int = 1) -> DataFrame:
+    """Kid and item factors trained with the k-OS WARP loss on the train cells."""
+    return _fit(spark, root, "warp-kos", epochs)
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in
            {"DataFrame", "SparkSession", "F", "catalog", "extract", "features", "indexing",
-            "integrity", "prune", "split", "summaries", "evaluation", "factors",
+            "integrity", "prune", "split", "summaries", "evaluation", "factors", "training",
             "RecommenderRun", "SourceTables",
             "annotations"}]
