@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.operators import catalog, extract, features, indexing, integrity, prune, split
-from tastemap.operators import evaluation, factors, summaries, training
+from tastemap.operators import evaluation, factors, summaries, training, tuning
 from tastemap.plans.run import RecommenderRun
 from tastemap.sources import SourceTables
 
@@ -250,8 +250,31 @@ def train_warp_kos(spark: SparkSession, root: str, epochs: int = 1) -> DataFrame
     return _fit(spark, root, "warp-kos", epochs)
 
 
+def train_resume(spark: SparkSession, root: str, first: int = 1, more: int = 1) -> DataFrame:
+    """Train WARP for ``first`` epochs, store the state, then resume it for ``more``."""
+    run = RecommenderRun(spark, root)
+    folder = training.new_state_folder(spark)
+    for state in training.train(training.initial_state(run.index), run.train, first,
+                                folder=folder):
+        pass
+    state = training.resume(spark, folder, run.train, more)
+    return state.select("side", "idx", "factors", "bias", "epochs_done")
+
+
+def learning_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Mean train and test precision at 20 after 1, 3, 6, ..., 105 WARP epochs."""
+    run = RecommenderRun(spark, root)
+    return tuning.learning_curve(run.index, run.train, run.test, run.eval_train, run.chosen_users)
+
+
+def tune_ranking_model(spark: SparkSession, root: str) -> DataFrame:
+    """Mean test precision at 5 of one model per components and loss, and the best one."""
+    run = RecommenderRun(spark, root)
+    return tuning.tune(run.index, run.train, run.test, run.eval_train, run.chosen_users)
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in
            {"DataFrame", "SparkSession", "F", "catalog", "extract", "features", "indexing",
-            "integrity", "prune", "split", "summaries", "evaluation", "factors", "training",
+            "integrity", "prune", "split", "summaries", "evaluation", "factors", "training", "tuning",
             "RecommenderRun", "SourceTables",
             "annotations"}]
