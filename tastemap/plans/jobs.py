@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.operators import catalog, extract, features, indexing, integrity, prune, split
-from tastemap.operators import evaluation, factors, summaries, training, tuning
+from tastemap.operators import evaluation, factors, neighbours, summaries, training, tuning
 from tastemap.plans.run import RecommenderRun
+from tastemap.session import cut_lineage
 from tastemap.sources import SourceTables
 
 
@@ -273,8 +274,44 @@ def tune_ranking_model(spark: SparkSession, root: str) -> DataFrame:
     return tuning.tune(run.index, run.train, run.test, run.eval_train, run.chosen_users)
 
 
+# product map ------------------------------------------------------------------------------
+LAYOUT_NEIGHBOURS = 150
+
+
+def export_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Stand-in vectors of the most kept items, without biases, keyed by mid."""
+    run = RecommenderRun(spark, root)
+    _, items = run.stand_in
+    top = summaries.top_items(run.pruned_weighted, weight="n")
+    return (top.select("mid").join(indexing.item_ids(run.index), "mid")
+            .join(items, "item_idx").select("mid", F.col("factors").alias("vector")))
+
+
+def export_user_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Stand-in vectors of every kid that survives pruning, keyed by uid."""
+    run = RecommenderRun(spark, root)
+    users, _ = run.stand_in
+    return (indexing.user_ids(run.index).join(users, "user_idx")
+            .select("uid", F.col("factors").alias("vector")))
+
+
+def knn_graph(spark: SparkSession, root: str) -> DataFrame:
+    """Each top item's 150 nearest other top items by Euclidean distance of their vectors."""
+    vectors = cut_lineage(export_embeddings(spark, root))
+    return neighbours.knn_graph(vectors, LAYOUT_NEIGHBOURS)
+
+
+def approx_knn_graph(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Ten nearest other items for every surviving item, scored block by block."""
+    run = RecommenderRun(spark, root)
+    _, items = run.stand_in
+    vectors = (indexing.item_ids(run.index).join(items, "item_idx")
+               .select("mid", F.col("item_idx").alias("idx"), F.col("factors").alias("vector")))
+    return neighbours.knn_graph(vectors.select("mid", "vector"), k, index=vectors)
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in
            {"DataFrame", "SparkSession", "F", "catalog", "extract", "features", "indexing",
-            "integrity", "prune", "split", "summaries", "evaluation", "factors", "training", "tuning",
+            "integrity", "prune", "split", "summaries", "evaluation", "factors", "training", "tuning", "neighbours", "cut_lineage",
             "RecommenderRun", "SourceTables",
             "annotations"}]

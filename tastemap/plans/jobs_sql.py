@@ -343,3 +343,23 @@ fresh AS (
 SELECT u.uid, i.mid, f.score, CAST(f.rank AS INTEGER) AS rank
 FROM fresh f JOIN user_index u USING (user_idx) JOIN item_index i USING (item_idx)
 WHERE f.rank <= 20"""
+
+EXPORT = STAND_IN + """,
+top AS (SELECT mid, count(*) AS n_rows FROM pruned WHERE mid IS NOT NULL GROUP BY mid
+        ORDER BY n_rows DESC, mid ASC LIMIT 1000),
+exported AS (SELECT t.mid, f.v AS vector FROM top t JOIN item_index i USING (mid)
+             JOIN ifac f USING (item_idx))"""
+
+EXPORT_EMBEDDINGS_SQL = "WITH " + EXPORT + "\nSELECT mid, vector FROM exported"
+
+EXPORT_USER_EMBEDDINGS_SQL = "WITH " + STAND_IN + """
+SELECT u.uid, f.v AS vector FROM user_index u JOIN ufac f USING (user_idx)"""
+
+KNN_GRAPH_SQL = "WITH " + EXPORT + """,
+pairs AS (
+  SELECT a.mid AS src, b.mid AS dst,
+    list_distance(a.vector, b.vector) AS distance
+  FROM exported a JOIN exported b ON a.mid <> b.mid),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY src ORDER BY distance, dst) AS rank
+           FROM pairs)
+SELECT src, dst, distance, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank <= 150"""
