@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.operators import catalog, extract, features, indexing, integrity, prune, split
-from tastemap.operators import evaluation, factors, neighbours, summaries, training, tuning
+from tastemap.operators import evaluation, factors, layouts, neighbours, summaries, training
+from tastemap.operators import tuning
 from tastemap.plans.run import RecommenderRun
 from tastemap.session import cut_lineage
 from tastemap.sources import SourceTables
@@ -301,6 +302,36 @@ def knn_graph(spark: SparkSession, root: str) -> DataFrame:
     return neighbours.knn_graph(vectors, LAYOUT_NEIGHBOURS)
 
 
+def _layout_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, int]:
+    vectors = cut_lineage(export_embeddings(spark, root))
+    n = vectors.count()
+    return vectors, cut_lineage(neighbours.knn_graph(vectors, LAYOUT_NEIGHBOURS, n=n)), n
+
+
+def tsne_affinities(spark: SparkSession, root: str) -> DataFrame:
+    """Symmetric t-SNE input affinities at perplexity 30 over the top items."""
+    _, knn, n = _layout_inputs(spark, root)
+    return layouts.tsne_affinities(knn, n=n)
+
+
+def umap_graph(spark: SparkSession, root: str) -> DataFrame:
+    """Symmetric fuzzy neighbour weights over 150 neighbours of the top items."""
+    _, knn, n = _layout_inputs(spark, root)
+    return layouts.umap_graph(knn, n=n)
+
+
+def tsne_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Two-dimensional t-SNE coordinates of the top items."""
+    vectors, knn, n = _layout_inputs(spark, root)
+    return layouts.tsne_layout(cut_lineage(layouts.tsne_affinities(knn, n=n)), vectors)
+
+
+def umap_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Two-dimensional UMAP coordinates of the top items, seeded."""
+    vectors, knn, n = _layout_inputs(spark, root)
+    return layouts.umap_layout(cut_lineage(layouts.umap_graph(knn, n=n)), vectors)
+
+
 def approx_knn_graph(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Ten nearest other items for every surviving item, scored block by block."""
     run = RecommenderRun(spark, root)
@@ -313,5 +344,6 @@ def approx_knn_graph(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 __all__ = [name for name in dir() if not name.startswith("_") and name not in
            {"DataFrame", "SparkSession", "F", "catalog", "extract", "features", "indexing",
             "integrity", "prune", "split", "summaries", "evaluation", "factors", "training", "tuning", "neighbours", "cut_lineage",
+            "layouts",
             "RecommenderRun", "SourceTables",
             "annotations"}]
