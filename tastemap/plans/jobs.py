@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tastemap.operators import catalog, extract, features, indexing, integrity, prune, split
 from tastemap.operators import evaluation, factors, layouts, neighbours, summaries, training
-from tastemap.operators import tuning
+from tastemap.operators import incremental, tuning
 from tastemap.plans.run import RecommenderRun
 from tastemap.session import cut_lineage
 from tastemap.sources import SourceTables
@@ -48,6 +48,21 @@ def repeat_kept_top_items(spark: SparkSession, root: str) -> DataFrame:
     return summaries.top_items(RecommenderRun(spark, root).cohort_weighted, weight="n")
 
 
+INCREMENTAL_RUNS = ("2026-06-30", "2026-12-31")
+
+
+def kept_interactions_incremental(spark: SparkSession, root: str,
+                                  runs: tuple[str, ...] = INCREMENTAL_RUNS,
+                                  folder: str | None = None) -> DataFrame:
+    """The stored kept-purchase table after one refresh per as_of date, in order."""
+    folder = folder or incremental.new_table_folder(spark, "kept")
+    stored = None
+    for as_of in runs:
+        target = RecommenderRun(spark, root, as_of=as_of).kept_weighted
+        stored = incremental.refresh_kept(spark, folder, target, as_of)
+    return extract.expand_bag(stored.select("uid", "id", "sku", "mid", "n"))
+
+
 # pruning ----------------------------------------------------------------------------------
 def core_prune(spark: SparkSession, root: str) -> DataFrame:
     """The 8/8 core of the cohort rows, counting repeated purchases."""
@@ -344,6 +359,6 @@ def approx_knn_graph(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 __all__ = [name for name in dir() if not name.startswith("_") and name not in
            {"DataFrame", "SparkSession", "F", "catalog", "extract", "features", "indexing",
             "integrity", "prune", "split", "summaries", "evaluation", "factors", "training", "tuning", "neighbours", "cut_lineage",
-            "layouts",
+            "layouts", "incremental",
             "RecommenderRun", "SourceTables",
             "annotations"}]

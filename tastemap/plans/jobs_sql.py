@@ -363,3 +363,7 @@ pairs AS (
 ranked AS (SELECT *, row_number() OVER (PARTITION BY src ORDER BY distance, dst) AS rank
            FROM pairs)
 SELECT src, dst, distance, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank <= 150"""
+
+# the stored table after the last refresh equals the extraction at that run's as_of
+KEPT_INTERACTIONS_INCREMENTAL_SQL = KEPT_INTERACTIONS_SQL.replace(
+    "current_date", "DATE '2026-12-31'")
