@@ -13,7 +13,8 @@ from tastemap.operators import catalog, extract, features, indexing, integrity,
 from tastemap.operators import evaluation, factors, layouts, neighbours, summaries, training
 from tastemap.operators import incremental, tuning
 from tastemap.plans.run import RecommenderRun
-from tastemap.session import cut_lineage
+from tastemap.session import cut_lineage, ensure_checkpoint_dir
+from tastemap.sources import ingest
 from tastemap.sources import SourceTables
 
 
@@ -188,6 +189,12 @@ def variant_property(spark: SparkSession, root: str) -> DataFrame:
     return catalog.variant_property(t.product_variants, t.product_properties, t.property_names)
 
 
+def ingest_source_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the twelve exports into clean tables; counts read, quarantined, dropped, written."""
+    out = out or ensure_checkpoint_dir(spark).rstrip("/") + "/tastemap-ingest"
+    return ingest.ingest_sources(spark, root, out)
+
+
 def reference_integrity_report(spark: SparkSession, root: str) -> DataFrame:
     """NULL and orphan reference counts for each foreign key among the sources."""
     return integrity.reference_integrity_report(SourceTables(spark, root))
@@ -359,6 +366,6 @@ def approx_knn_graph(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 __all__ = [name for name in dir() if not name.startswith("_") and name not in
            {"DataFrame", "SparkSession", "F", "catalog", "extract", "features", "indexing",
             "integrity", "prune", "split", "summaries", "evaluation", "factors", "training", "tuning", "neighbours", "cut_lineage",
-            "layouts", "incremental",
+            "layouts", "incremental", "ingest", "ensure_checkpoint_dir",
             "RecommenderRun", "SourceTables",
             "annotations"}]

@@ -367,3 +367,21 @@ SELECT src, dst, distance, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank
 # the stored table after the last refresh equals the extraction at that run's as_of
 KEPT_INTERACTIONS_INCREMENTAL_SQL = KEPT_INTERACTIONS_SQL.replace(
     "current_date", "DATE '2026-12-31'")
+
+_INGESTED = ["kid_profiles", "boxes", "shop_orders", "line_items", "inventory_units",
+             "return_items", "product_variants", "variant_sizes", "variant_genders", "shots",
+             "property_names", "product_properties"]
+_FIRST_COLUMN = {"variant_sizes": "variant_id", "variant_genders": "variant_id"}
+
+
+def _ingest_sql(name: str) -> str:
+    key = _FIRST_COLUMN.get(name, "id")
+    dup = ("0" if name in _FIRST_COLUMN
+           else f"count({key}) - count(DISTINCT {key})")
+    return (f"SELECT '{name}' AS table_name, count(*) AS rows_read, "
+            f"count(*) FILTER (WHERE {key} IS NULL) AS rows_null_key, "
+            f"CAST({dup} AS BIGINT) AS rows_duplicate, "
+            f"CAST(count({key}) - ({dup}) AS BIGINT) AS rows_written FROM {name}")
+
+
+INGEST_SOURCE_TABLES_SQL = "\nUNION ALL\n".join(_ingest_sql(n) for n in _INGESTED)
