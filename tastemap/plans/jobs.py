@@ -325,9 +325,14 @@ def knn_graph(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _layout_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, int]:
-    vectors = cut_lineage(export_embeddings(spark, root))
-    n = vectors.count()
-    return vectors, cut_lineage(neighbours.knn_graph(vectors, LAYOUT_NEIGHBOURS, n=n)), n
+    """(top-item vectors, their neighbour graph, item count), built once per shared run."""
+    run = RecommenderRun.shared(spark, root)
+    if "layout_inputs" not in run.extras:
+        vectors = cut_lineage(export_embeddings(spark, root))
+        n = vectors.count()
+        knn = cut_lineage(neighbours.knn_graph(vectors, LAYOUT_NEIGHBOURS, n=n))
+        run.extras["layout_inputs"] = (vectors, knn, n)
+    return run.extras["layout_inputs"]
 
 
 def tsne_affinities(spark: SparkSession, root: str) -> DataFrame:

@@ -58,6 +58,8 @@ class RecommenderRun:
         self.split_count = split_count
         self.fraction = fraction
         self.seed = seed
+        # derived tables that jobs sharing this run reuse (e.g. layout inputs)
+        self.extras: dict[str, object] = {}
 
     # extraction -------------------------------------------------------------------------
     @cached_property
