@@ -320,8 +320,7 @@ def export_user_embeddings(spark: SparkSession, root: str) -> DataFrame:
 
 def knn_graph(spark: SparkSession, root: str) -> DataFrame:
     """Each top item's 150 nearest other top items by Euclidean distance of their vectors."""
-    vectors = cut_lineage(export_embeddings(spark, root))
-    return neighbours.knn_graph(vectors, LAYOUT_NEIGHBOURS)
+    return _layout_inputs(spark, root)[1]
 
 
 def _layout_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, int]:
