@@ -30,7 +30,6 @@ from tastemap.session import cut_lineage
 FREQUENT = 100_000
 #: Longer pieces, mostly runs of one sign, are left out of the vocabulary.
 LONGEST = 16
-CHUNK = 1 << 24
 
 _TABLE = byte_map()
 
@@ -118,14 +117,17 @@ def word_counts(docs: DataFrame) -> DataFrame:
     """(key, word, n) of every word in (text, learn); n counts it in rows where `learn` is true."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            learn = batch.column("learn").to_numpy(zero_copy_only=False)
-            for chunk in chunks(batch.column("text"), CHUNK):
+            learn, tables = batch.column("learn").to_numpy(zero_copy_only=False), []
+            for chunk in chunks(batch.column("text")):
                 words = Words(chunk, _TABLE)
                 keys, first, at = np.unique(words.hashes, return_index=True, return_inverse=True)
                 n = np.bincount(at, np.repeat(learn[chunk.rows], np.diff(words.first)), len(keys)).astype(np.int64)
                 raw = words.data.tobytes()
                 found = [raw[i:j] for i, j in zip(words.starts[first].tolist(), words.ends[first].tolist())]
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(found, pa.binary()), pa.array(n)], ["key", "word", "n"])
+                tables.append(pa.table({"key": keys.view(np.int64), "word": pa.array(found, pa.binary()), "n": n}))
+            if tables:
+                whole = pa.concat_tables(tables).group_by("key", use_threads=False).aggregate([("word", "first"), ("n", "sum")])
+                yield from whole.select(["key", "word_first", "n_sum"]).rename_columns(["key", "word", "n"]).to_batches()
 
     return docs.select("text", "learn").mapInArrow(counted, "key long, word binary, n long").groupBy("key").agg(F.first("word").alias("word"), F.sum("n").alias("n"))
 
