@@ -36,7 +36,7 @@ from tokenizers import Tokenizer
 from tastemap.llm.text_arrays import byte_map, chunks, range_hashes
 from tastemap.session import cut_lineage
 
-CHUNK = 1 << 23
+CHUNK = 1 << 21
 #: Characters at which some tokenizers cut a text, but a cut at ASCII white space might differ.
 OTHER_SPACES = r"[\x1C-\x1F\x{85}\x{A0}\x{1680}\x{180E}\x{2000}-\x{200B}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]"
 
@@ -72,7 +72,7 @@ class WordEncoder:
     """
 
     #: Words remembered at most; then the memory starts anew. Each has one of SLOTS places by its hash.
-    MOST, SLOTS = 4_000_000, 1 << 23
+    MOST, SLOTS = 2_000_000, 1 << 23
     #: Words given to the tokenizer in one string.
     TOGETHER = 64
     _of_file: dict[str, WordEncoder] = {}
@@ -93,7 +93,7 @@ class WordEncoder:
         return cls._of_file[tokenizer]
 
     def _forget(self) -> None:
-        self.keys, self.starts, self.sizes = (np.zeros(1, t) for t in (np.uint64, np.int64, np.int64))
+        self.keys, self.starts, self.sizes = (np.zeros(1, t) for t in (np.uint64, np.int64, np.int32))
         self.ids, self.slots, self.colliding = np.zeros(0, np.uint32), np.zeros(self.SLOTS, np.int32), {}
 
     def _encoded(self, texts: list[str]) -> np.ndarray:
@@ -112,14 +112,14 @@ class WordEncoder:
         """Encode units, so many in one string, and cut the ids apart by the bytes they stand for."""
         ids = self._encoded([b"".join(units[i:i + together]).decode() for i in range(0, len(units), together)])
         ends = np.searchsorted(np.cumsum(self.bytes[ids]), np.cumsum(np.fromiter(map(len, units), np.int64, len(units)))) + 1
-        sizes = np.diff(ends, prepend=0)
+        sizes = np.diff(ends, prepend=0).astype(np.int32)
         numbers = np.arange(len(self.keys), len(self.keys) + len(keys), dtype=np.int32)
         slots = keys >> np.uint64(41)
         free = self.slots[slots] == 0
         self.slots[slots[free]] = numbers[free]
         beaten = self.slots[slots] != numbers
         self.colliding.update(zip(keys[beaten].tolist(), numbers[beaten].tolist()))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes, dtype=np.int64) - sizes])
         self.keys, self.sizes, self.ids = (np.concatenate(x) for x in ((self.keys, keys), (self.sizes, sizes), (self.ids, ids)))
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -148,7 +148,7 @@ class WordEncoder:
                     self._learn(fresh[some], [raw[i:j] for i, j in spans], together)
                 at[new] = self._numbers(keys[new])
             sizes = self.sizes[at]
-            stops = np.concatenate([[0], np.cumsum(sizes)])
+            stops = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
             ids = self.ids[np.arange(stops[-1]) + np.repeat(self.starts[at] - stops[:-1], sizes)]
             bounds = stops[np.searchsorted(begins, chunk.bounds)]
             for i in range(len(bounds) - 1):
