@@ -16,7 +16,7 @@ import pyarrow as pa
 #: White space that separates words: space, tab, line feed, vertical tab, form feed, return.
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
 #: Texts handled together; one longer text makes a chunk of its own.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -75,7 +75,7 @@ _powers = {base: np.ones(1, np.uint64) for base in (_BASE, _INVERSE)}
 
 def _power(base: np.uint64, size: int) -> np.ndarray:
     if len(_powers[base]) < size:
-        table = np.full(1 << max(22, size.bit_length()), base, np.uint64)
+        table = np.full(1 << max(21, size.bit_length()), base, np.uint64)
         table[0] = 1
         _powers[base] = np.multiply.accumulate(table)
     return _powers[base][:size]
