@@ -11,7 +11,6 @@ functions   column expressions shared by the jobs (hashing, JSON, SKU codes)
 operators   DataFrame-to-DataFrame jobs: extraction, pruning, indexing, split,
             features, scoring, training, neighbours and layouts
 plans       end-to-end runs built from the operators
-streaming   continuous and incremental maintenance of the kept-purchase rows
 """
 
 __all__ = ["session"]

@@ -40,9 +40,9 @@ def tops_size_fields(preferences: Column | str) -> tuple[Column, Column, Column]
     size is missing: no_preferences, invalid_json, missing, not_numeric, or ok.
     """
     prefs = F.col(preferences) if isinstance(preferences, str) else preferences
-    parsed = F.try_parse_json(prefs)
-    raw = F.try_variant_get(parsed, "$.size_preferences.tops", "string")
-    size = F.when(raw.rlike(r"^-?[0-9]+$"), raw.try_cast("int"))
+    parsed = F.get_json_object(prefs, "$")
+    raw = F.when(parsed.isNotNull(), F.get_json_object(prefs, "$.size_preferences.tops"))
+    size = F.when(raw.rlike(r"\A-?[0-9]+\z"), raw.try_cast("int"))
     status = (F.when(prefs.isNull(), F.lit("no_preferences"))
               .when(parsed.isNull(), F.lit("invalid_json"))
               .when(raw.isNull(), F.lit("missing"))

@@ -58,7 +58,7 @@ def onehot_features(attributes: DataFrame, index: DataFrame, pruned_rows: DataFr
 def identity_features(onehot: DataFrame, index: DataFrame) -> DataFrame:
     """Identity block then token block: (i, i, 1.0) and (i, n + token index, 1.0) per entity."""
     sizes = index.groupBy(F.col("axis").alias("side")).agg(F.count(F.lit(1)).alias("n"))
-    base = onehot.join(sizes, "side")
+    base = onehot.join(F.broadcast(sizes), "side")  # two rows
     identity = base.select("side", "entity_idx", F.col("entity_idx").alias("feature_idx"))
     token = base.select("side", "entity_idx", (F.col("n") + F.col("feature_idx")).alias("feature_idx"))
     return (identity.unionByName(token)

@@ -6,6 +6,8 @@ holding ``<table>.parquet`` for every source table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,22 +33,22 @@ def kid_size_preference(spark: SparkSession, root: str) -> DataFrame:
 
 def box_history(spark: SparkSession, root: str) -> DataFrame:
     """Every final box of each known kid, numbered among the kid's final boxes."""
-    return RecommenderRun.shared(spark, root).history
+    return RecommenderRun(spark, root).history
 
 
 def kept_interactions(spark: SparkSession, root: str) -> DataFrame:
     """Kept pieces of final boxes approved in the window, one row per joined match."""
-    return extract.expand_bag(RecommenderRun.shared(spark, root).kept_weighted)
+    return extract.expand_bag(RecommenderRun(spark, root).kept_weighted)
 
 
 def repeat_cohort(spark: SparkSession, root: str) -> DataFrame:
     """Kept rows of kids with more than one final box time, the recommender's cohort."""
-    return extract.expand_bag(RecommenderRun.shared(spark, root).cohort_weighted)
+    return extract.expand_bag(RecommenderRun(spark, root).cohort_weighted)
 
 
 def repeat_kept_top_items(spark: SparkSession, root: str) -> DataFrame:
     """The 1000 items repeat customers keep most often, before pruning."""
-    return summaries.top_items(RecommenderRun.shared(spark, root).cohort_weighted, weight="n")
+    return summaries.top_items(RecommenderRun(spark, root).cohort_weighted, weight="n")
 
 
 INCREMENTAL_RUNS = ("2026-06-30", "2026-12-31")
@@ -59,7 +61,7 @@ def kept_interactions_incremental(spark: SparkSession, root: str,
     folder = folder or incremental.new_table_folder(spark, "kept")
     stored = None
     for as_of in runs:
-        target = RecommenderRun.shared(spark, root, as_of=as_of).kept_weighted
+        target = RecommenderRun(spark, root, as_of=as_of).kept_weighted
         stored = incremental.refresh_kept(spark, folder, target, as_of)
     return extract.expand_bag(stored.select("uid", "id", "sku", "mid", "n"))
 
@@ -67,103 +69,103 @@ def kept_interactions_incremental(spark: SparkSession, root: str,
 # pruning ----------------------------------------------------------------------------------
 def core_prune(spark: SparkSession, root: str) -> DataFrame:
     """The 8/8 core of the cohort rows, counting repeated purchases."""
-    return extract.expand_bag(RecommenderRun.shared(spark, root).pruned_weighted)
+    return extract.expand_bag(RecommenderRun(spark, root).pruned_weighted)
 
 
 def core_prune_distinct(spark: SparkSession, root: str) -> DataFrame:
     """The 8/8 core counting distinct partners rather than rows."""
-    return extract.expand_bag(RecommenderRun.shared(spark, root, distinct=True).pruned_weighted)
+    return extract.expand_bag(RecommenderRun(spark, root, distinct=True).pruned_weighted)
 
 
 def core_prune_rounds(spark: SparkSession, root: str) -> DataFrame:
     """Users and items each pruning round removed, and the rows left after it."""
-    return prune.rounds_frame(spark, RecommenderRun.shared(spark, root).prune_result)
+    return prune.rounds_frame(spark, RecommenderRun(spark, root).prune_result)
 
 
 def interaction_profile(spark: SparkSession, root: str) -> DataFrame:
     """Users, items, rows and density before and after pruning."""
-    run = RecommenderRun.shared(spark, root)
+    run = RecommenderRun(spark, root)
     return (summaries.interaction_profile(run.cohort_weighted, "before", weight="n")
-            .unionByName(summaries.interaction_profile(run.pruned_weighted, "after", weight="n")))
+            .unionByName(summaries.interaction_profile(run.pairs, "after", weight="n")))
 
 
 def interaction_profile_approx(spark: SparkSession, root: str) -> DataFrame:
     """The same profile with approximate distinct counts."""
-    run = RecommenderRun.shared(spark, root)
+    run = RecommenderRun(spark, root)
     return (summaries.interaction_profile_approx(run.cohort_weighted, "before", weight="n")
-            .unionByName(summaries.interaction_profile_approx(run.pruned_weighted, "after",
+            .unionByName(summaries.interaction_profile_approx(run.pairs, "after",
                                                               weight="n")))
 
 
 def user_attributes(spark: SparkSession, root: str) -> DataFrame:
     """Gender and tops size of the kids that survive pruning."""
-    return RecommenderRun.shared(spark, root).user_attributes
+    return RecommenderRun(spark, root).user_attributes
 
 
 # indexing ---------------------------------------------------------------------------------
 def dense_index(spark: SparkSession, root: str) -> DataFrame:
     """Dense 0-based numbers for surviving kids and items, in id order."""
-    return RecommenderRun.shared(spark, root).index
+    return RecommenderRun(spark, root).index
 
 
 def interaction_matrix(spark: SparkSession, root: str) -> DataFrame:
     """The weighted kid-by-item matrix in long form."""
-    return RecommenderRun.shared(spark, root).matrix
+    return RecommenderRun(spark, root).matrix
 
 
 def top_items(spark: SparkSession, root: str) -> DataFrame:
     """The 1000 items with the most kept rows after pruning."""
-    return summaries.top_items(RecommenderRun.shared(spark, root).pruned_weighted, weight="n")
+    return summaries.top_items(RecommenderRun(spark, root).pairs, weight="n")
 
 
 def approx_top_items(spark: SparkSession, root: str) -> DataFrame:
     """The most kept items after pruning, estimated in one pass."""
-    return summaries.approx_top_items(RecommenderRun.shared(spark, root).pruned_weighted, weight="n")
+    return summaries.approx_top_items(RecommenderRun(spark, root).pairs, weight="n")
 
 
 # split ------------------------------------------------------------------------------------
 def eligible_users(spark: SparkSession, root: str) -> DataFrame:
     """Kids with at least ten distinct items."""
-    return split.eligible_users(RecommenderRun.shared(spark, root).matrix)
+    return split.eligible_users(RecommenderRun(spark, root).matrix)
 
 
 def sample_eval_users(spark: SparkSession, root: str) -> DataFrame:
     """A reproducible fifth of all kids, drawn from the eligible ones."""
-    return RecommenderRun.shared(spark, root).chosen
+    return RecommenderRun(spark, root).chosen
 
 
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:
     """Five held-out cells per chosen kid; every other cell stays in train."""
-    return RecommenderRun.shared(spark, root).split
+    return RecommenderRun(spark, root).split
 
 
 def holdout_split_all_users(spark: SparkSession, root: str) -> DataFrame:
     """Five held-out cells for every kid, failing when a kid has fewer."""
-    return RecommenderRun.shared(spark, root, fraction=None).split
+    return RecommenderRun(spark, root, fraction=None).split
 
 
 def holdout_leakage_check(spark: SparkSession, root: str) -> DataFrame:
     """Train and test cell counts, failing on overlap or a lost cell."""
-    run = RecommenderRun.shared(spark, root)
+    run = RecommenderRun(spark, root)
     return split.leakage_check(run.split, run.matrix)
 
 
 def eval_train(spark: SparkSession, root: str) -> DataFrame:
     """Train cells of the chosen kids."""
-    return RecommenderRun.shared(spark, root).eval_train
+    return RecommenderRun(spark, root).eval_train
 
 
 # features and catalogue -------------------------------------------------------------------
 def onehot_features(spark: SparkSession, root: str) -> DataFrame:
     """One gender-and-size token per kid and per item, numbered per side."""
-    run = RecommenderRun.shared(spark, root)
+    run = RecommenderRun(spark, root)
     return features.onehot_features(run.user_attributes, run.index, run.pruned_weighted,
                                     run.tables.variant_sizes, run.tables.variant_genders)
 
 
 def identity_features(spark: SparkSession, root: str) -> DataFrame:
     """An identity block before the token block, for both sides."""
-    run = RecommenderRun.shared(spark, root)
+    run = RecommenderRun(spark, root)
     onehot = features.onehot_features(run.user_attributes, run.index, run.pruned_weighted,
                                       run.tables.variant_sizes, run.tables.variant_genders)
     return features.identity_features(onehot, run.index)
@@ -171,15 +173,15 @@ def identity_features(spark: SparkSession, root: str) -> DataFrame:
 
 def item_images(spark: SparkSession, root: str) -> DataFrame:
     """One front-shot url per surviving item."""
-    run = RecommenderRun.shared(spark, root)
+    run = RecommenderRun(spark, root)
     return catalog.item_images(run.tables.shots, run.tables.product_variants,
                                run.pairs.select("mid"))
 
 
 def variant_images(spark: SparkSession, root: str) -> DataFrame:
     """Front-shot urls per variant of the top items."""
-    run = RecommenderRun.shared(spark, root)
-    top = summaries.top_items(run.pruned_weighted, weight="n")
+    run = RecommenderRun(spark, root)
+    top = summaries.top_items(run.pairs, weight="n")
     return catalog.variant_images(run.tables.shots, run.tables.product_variants, top)
 
 
@@ -191,7 +193,7 @@ def variant_property(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_source_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load the twelve exports into clean tables; counts read, quarantined, dropped, written."""
-    out = out or ensure_checkpoint_dir(spark).rstrip("/") + "/tastemap-ingest"
+    out = out or f"{ensure_checkpoint_dir(spark).rstrip('/')}/tastemap-ingest-{uuid.uuid4().hex}"
     return ingest.ingest_sources(spark, root, out)
 
 
@@ -203,19 +205,19 @@ def reference_integrity_report(spark: SparkSession, root: str) -> DataFrame:
 # models and scoring -----------------------------------------------------------------------
 def factors_init(spark: SparkSession, root: str) -> DataFrame:
     """Seeded starting factors of a 25-component model, biases 0."""
-    return factors.init_factors(RecommenderRun.shared(spark, root).index)
+    return factors.init_factors(RecommenderRun(spark, root).index)
 
 
 def recommend_top_k(spark: SparkSession, root: str) -> DataFrame:
     """The best twenty unseen items of each evaluation kid, on stand-in factors."""
-    run = RecommenderRun.shared(spark, root)
+    run = RecommenderRun(spark, root)
     users, items = run.stand_in
     return evaluation.recommend_top_k(users, items, run.chosen_users, run.eval_train)
 
 
 def batch_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Twenty new items for every kid, skipping everything the kid kept, on stand-in factors."""
-    run = RecommenderRun.shared(spark, root)
+    run = RecommenderRun(spark, root)
     users, items = run.stand_in
     top = evaluation.recommend_top_k(users, items, users, run.matrix)
     return (top.join(indexing.user_ids(run.index), "user_idx")
@@ -225,28 +227,28 @@ def batch_recommendations(spark: SparkSession, root: str) -> DataFrame:
 
 def precision_at_k(spark: SparkSession, root: str) -> DataFrame:
     """Test and train precision at 5 and 20 per evaluation kid, on stand-in factors."""
-    run = RecommenderRun.shared(spark, root)
+    run = RecommenderRun(spark, root)
     users, items = run.stand_in
     return evaluation.precision_at_k(users, items, run.test, run.eval_train, run.chosen_users)
 
 
 def recall_at_k(spark: SparkSession, root: str) -> DataFrame:
     """Test recall at 20 per evaluation kid, on stand-in factors."""
-    run = RecommenderRun.shared(spark, root)
+    run = RecommenderRun(spark, root)
     users, items = run.stand_in
     return evaluation.recall_at_k(users, items, run.test, run.eval_train, run.chosen_users)
 
 
 def ranking_auc(spark: SparkSession, root: str) -> DataFrame:
     """Test AUC per evaluation kid, on stand-in factors."""
-    run = RecommenderRun.shared(spark, root)
+    run = RecommenderRun(spark, root)
     users, items = run.stand_in
     return evaluation.ranking_auc(users, items, run.test, run.eval_train, run.chosen_users)
 
 
 def model_evaluation_summary(spark: SparkSession, root: str) -> DataFrame:
     """Mean test precision, recall and AUC and mean train precision, on stand-in factors."""
-    run = RecommenderRun.shared(spark, root)
+    run = RecommenderRun(spark, root)
     users, items = run.stand_in
     args = (users, items, run.test, run.eval_train, run.chosen_users)
     return evaluation.evaluation_summary(evaluation.precision_at_k(*args),
@@ -255,7 +257,7 @@ def model_evaluation_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fit(spark: SparkSession, root: str, loss: str, epochs: int) -> DataFrame:
-    run = RecommenderRun.shared(spark, root)
+    run = RecommenderRun(spark, root)
     return training.model_of(training.fit(run.index, run.train, epochs, loss))
 
 
@@ -276,7 +278,7 @@ def train_warp_kos(spark: SparkSession, root: str, epochs: int = 1) -> DataFrame
 
 def train_resume(spark: SparkSession, root: str, first: int = 1, more: int = 1) -> DataFrame:
     """Train WARP for ``first`` epochs, store the state, then resume it for ``more``."""
-    run = RecommenderRun.shared(spark, root)
+    run = RecommenderRun(spark, root)
     folder = training.new_state_folder(spark)
     for state in training.train(training.initial_state(run.index), run.train, first,
                                 folder=folder):
@@ -287,13 +289,13 @@ def train_resume(spark: SparkSession, root: str, first: int = 1, more: int = 1)
 
 def learning_curve(spark: SparkSession, root: str) -> DataFrame:
     """Mean train and test precision at 20 after 1, 3, 6, ..., 105 WARP epochs."""
-    run = RecommenderRun.shared(spark, root)
+    run = RecommenderRun(spark, root)
     return tuning.learning_curve(run.index, run.train, run.test, run.eval_train, run.chosen_users)
 
 
 def tune_ranking_model(spark: SparkSession, root: str) -> DataFrame:
     """Mean test precision at 5 of one model per components and loss, and the best one."""
-    run = RecommenderRun.shared(spark, root)
+    run = RecommenderRun(spark, root)
     return tuning.tune(run.index, run.train, run.test, run.eval_train, run.chosen_users)
 
 
@@ -301,18 +303,22 @@ def tune_ranking_model(spark: SparkSession, root: str) -> DataFrame:
 LAYOUT_NEIGHBOURS = 150
 
 
-def export_embeddings(spark: SparkSession, root: str) -> DataFrame:
-    """Stand-in vectors of the most kept items, without biases, keyed by mid."""
-    run = RecommenderRun.shared(spark, root)
+def top_item_vectors(run: RecommenderRun) -> DataFrame:
+    """Stand-in vectors of a run's most kept items, without biases, keyed by mid."""
     _, items = run.stand_in
-    top = summaries.top_items(run.pruned_weighted, weight="n")
+    top = summaries.top_items(run.pairs, weight="n")
     return (top.select("mid").join(indexing.item_ids(run.index), "mid")
             .join(items, "item_idx").select("mid", F.col("factors").alias("vector")))
 
 
+def export_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Stand-in vectors of the most kept items, without biases, keyed by mid."""
+    return top_item_vectors(RecommenderRun(spark, root))
+
+
 def export_user_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Stand-in vectors of every kid that survives pruning, keyed by uid."""
-    run = RecommenderRun.shared(spark, root)
+    run = RecommenderRun(spark, root)
     users, _ = run.stand_in
     return (indexing.user_ids(run.index).join(users, "user_idx")
             .select("uid", F.col("factors").alias("vector")))
@@ -324,14 +330,10 @@ def knn_graph(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _layout_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, int]:
-    """(top-item vectors, their neighbour graph, item count), built once per shared run."""
-    run = RecommenderRun.shared(spark, root)
-    if "layout_inputs" not in run.extras:
-        vectors = cut_lineage(export_embeddings(spark, root))
-        n = vectors.count()
-        knn = cut_lineage(neighbours.knn_graph(vectors, LAYOUT_NEIGHBOURS, n=n))
-        run.extras["layout_inputs"] = (vectors, knn, n)
-    return run.extras["layout_inputs"]
+    """(top-item vectors, their neighbour graph, item count)."""
+    vectors = cut_lineage(export_embeddings(spark, root))
+    n = vectors.count()
+    return vectors, cut_lineage(neighbours.knn_graph(vectors, LAYOUT_NEIGHBOURS, n=n)), n
 
 
 def tsne_affinities(spark: SparkSession, root: str) -> DataFrame:
@@ -360,7 +362,7 @@ def umap_layout(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_knn_graph(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Ten nearest other items for every surviving item, scored block by block."""
-    run = RecommenderRun.shared(spark, root)
+    run = RecommenderRun(spark, root)
     _, items = run.stand_in
     vectors = (indexing.item_ids(run.index).join(items, "item_idx")
                .select("mid", F.col("item_idx").alias("idx"), F.col("factors").alias("vector")))
@@ -372,4 +374,4 @@ __all__ = [name for name in dir() if not name.startswith("_") and name not in
             "integrity", "prune", "split", "summaries", "evaluation", "factors", "training", "tuning", "neighbours", "cut_lineage",
             "layouts", "incremental", "ingest", "ensure_checkpoint_dir",
             "RecommenderRun", "SourceTables",
-            "annotations"}]
+            "annotations", "uuid"}]

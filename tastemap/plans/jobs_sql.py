@@ -21,31 +21,45 @@ sized AS (
     CASE WHEN regexp_full_match(tops_raw, '-?[0-9]+') THEN TRY_CAST(tops_raw AS INTEGER) END AS size
   FROM prefs)"""
 
+# A box's number is one more than the kid's final boxes with an earlier approval; boxes
+# without an approval time come after all others.
 HISTORY = PROFILE_SIZES + """,
+finals AS (
+  SELECT id, kid_profile_id, approved_at, coalesce(approved_at, TIMESTAMP '9999-01-01') AS moment
+  FROM boxes WHERE state = 'final'),
+times AS (SELECT kid_profile_id, moment, count(*) AS n FROM finals GROUP BY ALL),
+numbers AS (
+  SELECT t.kid_profile_id, t.moment, CAST(1 + coalesce(sum(e.n), 0) AS INTEGER) AS box_number
+  FROM times t LEFT JOIN times e ON e.kid_profile_id = t.kid_profile_id AND e.moment < t.moment
+  GROUP BY ALL),
 history AS (
-  SELECT p.uid, p.gender, b.id AS box_id, b.approved_at,
-    CAST(rank() OVER (PARTITION BY p.uid ORDER BY b.approved_at ASC NULLS LAST) AS INTEGER)
-      AS box_number,
-    p.size
-  FROM sized p JOIN boxes b ON p.uid = b.kid_profile_id
-  WHERE b.state = 'final')"""
+  SELECT uid, gender, f.id AS box_id, approved_at, box_number, size
+  FROM finals f JOIN numbers USING (kid_profile_id, moment) JOIN sized ON uid = kid_profile_id)"""
 
+# How often a line counts is worked out from counts: its pieces that stayed (a line that
+# shipped nothing counts once), times the size labels and gender labels of its variant.
 KEPT = """
+stayed AS (
+  SELECT inventory_unit_id, count(*) FILTER (reception_status = 'expired') AS n FROM return_items GROUP BY 1),
+shipped AS (
+  SELECT line_item_id, sum(coalesce(stayed.n, 1)) AS n
+  FROM inventory_units LEFT JOIN stayed ON inventory_unit_id = id GROUP BY 1),
+sizes_of AS (SELECT variant_id, count(*) AS n FROM variant_sizes GROUP BY 1),
+genders_of AS (SELECT variant_id, count(*) AS n FROM variant_genders GROUP BY 1),
+sold AS (
+  SELECT id, variant_id, order_id,
+    coalesce((SELECT n FROM shipped WHERE line_item_id = line_items.id), 1)
+    * coalesce((SELECT n FROM sizes_of s WHERE s.variant_id = line_items.variant_id), 1)
+    * coalesce((SELECT n FROM genders_of g WHERE g.variant_id = line_items.variant_id), 1) AS times
+  FROM line_items WHERE order_id IN (SELECT id FROM shop_orders)),
+in_window AS (
+  SELECT kid_profile_id AS uid, order_id FROM boxes
+  WHERE state = 'final' AND approved_at > DATE '2017-01-01' AND approved_at < current_date - 14),
 kept AS (
-  SELECT b.kid_profile_id AS uid, v.id AS id, v.sku AS sku, split_part(v.sku, '-', 1) AS mid
-  FROM boxes b
-  JOIN shop_orders o ON b.order_id = o.id
-  JOIN line_items li ON li.order_id = o.id
-  LEFT JOIN inventory_units iu ON iu.line_item_id = li.id
-  LEFT JOIN return_items ri ON ri.inventory_unit_id = iu.id
-  LEFT JOIN product_variants v ON v.id = li.variant_id
-  LEFT JOIN variant_sizes s ON s.variant_id = v.id
-  LEFT JOIN variant_genders g ON g.variant_id = v.id
-  WHERE b.state = 'final'
-    AND b.approved_at > TIMESTAMP '2017-01-01 00:00:00'
-    AND b.approved_at < CAST(current_date - INTERVAL 14 DAY AS TIMESTAMP)
-    AND (ri.id IS NULL OR ri.reception_status = 'expired')
-    AND v.sku IS NOT NULL AND v.sku <> 'Z00000-K00-A')"""
+  SELECT uid, id, sku, mid FROM (
+    SELECT uid, p.id, sku, regexp_extract(sku, '^[^-]*') AS mid, unnest(range(CAST(times AS BIGINT)))
+    FROM in_window JOIN sold USING (order_id)
+    JOIN (SELECT id, sku FROM product_variants WHERE sku != 'Z00000-K00-A') p ON p.id = variant_id))"""
 
 COHORT = HISTORY + "," + KEPT + """,
 cohort AS MATERIALIZED (

@@ -20,25 +20,9 @@ from tastemap.session import cut_lineage
 from tastemap.sources import SourceTables
 
 
-_SHARED: dict[tuple, "RecommenderRun"] = {}
-
-
 class RecommenderRun:
     """Lazily built stages of one run over the source exports under ``root``."""
 
-    @classmethod
-    def shared(cls, spark: SparkSession, root: str, **params) -> "RecommenderRun":
-        """The run for (session, root, params), built once per session and then reused.
-
-        Jobs called one after another in a session share the checkpointed stages
-        (pruned pairs, index, matrix, split) instead of recomputing them.
-        """
-        key = (id(spark), spark.sparkContext.applicationId, root,
-               tuple(sorted((k, str(v)) for k, v in params.items())))
-        if key not in _SHARED:
-            _SHARED[key] = cls(spark, root, **params)
-        return _SHARED[key]
-
     def __init__(self, spark: SparkSession, root: str, *, as_of: str | dt.date | None = None,
                  start: str = extract.DEFAULT_START, lag_days: int = extract.DEFAULT_LAG_DAYS,
                  excluded_skus: Sequence[str] = extract.DEFAULT_EXCLUDED_SKUS,
@@ -58,8 +42,6 @@ class RecommenderRun:
         self.split_count = split_count
         self.fraction = fraction
         self.seed = seed
-        # derived tables that jobs sharing this run reuse (e.g. layout inputs)
-        self.extras: dict[str, object] = {}
 
     # extraction -------------------------------------------------------------------------
     @cached_property
@@ -76,8 +58,8 @@ class RecommenderRun:
 
     @cached_property
     def cohort_weighted(self) -> DataFrame:
-        return extract.repeat_cohort_weighted(self.kept_weighted, self.tables.kid_profiles,
-                                              self.tables.boxes)
+        return cut_lineage(extract.repeat_cohort_weighted(
+            self.kept_weighted, self.tables.kid_profiles, self.tables.boxes))
 
     # pruning ----------------------------------------------------------------------------
     @cached_property

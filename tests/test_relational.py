@@ -123,12 +123,12 @@ def test_prune_rounds_on_small_graph(spark):
 
 
 def test_prune_thresholds_apply_to_their_own_axis(spark):
-    rows = spark.createDataFrame([(1001, 2002), (1001, 2004), (1002, 2002)],
-                                 "uid long, mid long")
-    by_user, _ = prune.prune_bag(rows, min_per_user=2, min_per_item=1)
-    assert sorted(map(tuple, by_user.collect())) == [(1001, 2002), (1001, 2004)]
-    by_item, _ = prune.prune_bag(rows, min_per_user=1, min_per_item=2)
-    assert sorted(map(tuple, by_item.collect())) == [(1001, 2002), (1002, 2002)]
+    # kid 5 keeps three items, kids 6 and 7 one each; only item x has three kids
+    rows = spark.createDataFrame([(5, "x"), (5, "y"), (5, "z"), (6, "x"), (7, "x")], "uid long, mid string")
+    by_user, _ = prune.prune_bag(rows, min_per_user=3, min_per_item=1)
+    assert sorted(map(tuple, by_user.collect())) == [(5, "x"), (5, "y"), (5, "z")]
+    by_item, _ = prune.prune_bag(rows, min_per_user=1, min_per_item=3)
+    assert sorted(map(tuple, by_item.collect())) == [(5, "x"), (6, "x"), (7, "x")]
 
 
 def test_prune_is_idempotent_and_repeats_count(spark):
@@ -270,3 +270,25 @@ def test_images_and_property_rules(spark):
     got = catalog.variant_property(variants, props, names).collect()
     assert sorted((r["variant_id"], r["gender"]) for r in got) == [(1, "girl"), (2, "boy"),
                                                                    (2, "girl")]
+
+
+def test_sizes_are_read_as_written(spark):
+    docs = ['{"size_preferences": {"tops": 6}}', '{"size_preferences": {"tops": 6.0}}', '{"size_preferences": {"tops": "6\\n"}}',
+            '{"a": 1, "a": 2, "size_preferences": {"tops": "-4"}}', '{"size_preferences": {"tops": 6', None]
+    rows = spark.createDataFrame([(i, d) for i, d in enumerate(docs)], "id long, preferences string")
+    got = {r.uid: (r.size, r.status) for r in extract.kid_size_preference(rows).collect()}
+    assert got == {0: (6, "ok"), 1: (None, "not_numeric"), 2: (None, "not_numeric"), 3: (-4, "ok"),
+                   4: (None, "invalid_json"), 5: (None, "no_preferences")}
+
+
+def test_a_later_call_sees_new_source_rows(spark, tmp_path):
+    import shutil
+    from tastemap.plans import jobs
+    shutil.copytree(data_dir("sf0.001"), tmp_path / "exports")
+    root = str(tmp_path / "exports")
+    before = jobs.box_history(spark, root).count()
+    boxes = spark.read.parquet(f"{root}/boxes.parquet").withColumn("id", F.col("id") + 10_000_000)
+    boxes.write.parquet(f"{root}/more")
+    shutil.move(f"{root}/boxes.parquet", f"{root}/more/part-old.parquet")
+    shutil.move(f"{root}/more", f"{root}/boxes.parquet")
+    assert jobs.box_history(spark, root).count() == 2 * before
