@@ -30,7 +30,8 @@ def ingest_table(spark: SparkSession, root: str, name: str, out: str) -> tuple:
     raw = read_source(spark, root, name, validate=True)
     key = raw.columns[0]
     counts = raw.agg(F.count(F.lit(1)).alias("n"),
-                     F.count(F.when(F.col(key).isNull(), 1)).alias("null")).first()
+                     F.count(F.when(F.col(key).isNull(), 1)).alias("null"),
+                     F.count_distinct(key).alias("keys")).first()
     raw.where(F.col(key).isNull()).write.mode("overwrite").parquet(
         f"{out}/quarantine/{name}")
     keyed = raw.where(F.col(key).isNotNull())
@@ -39,7 +40,11 @@ def ingest_table(spark: SparkSession, root: str, name: str, out: str) -> tuple:
     clean.write.mode("overwrite").parquet(path)
     written = spark.read.parquet(path).count()
     n, null = int(counts["n"]), int(counts["null"])
-    return name, n, null, n - null - written, written
+    duplicate = 0 if name in LINK_TABLES else n - null - int(counts["keys"])
+    if n != null + duplicate + written:
+        raise ValueError(f"{name}: {n} rows read, but {null} without a key, {duplicate} repeated "
+                         f"and {written} written")
+    return name, n, null, duplicate, written
 
 
 def ingest_sources(spark: SparkSession, root: str, out: str) -> DataFrame:

@@ -292,3 +292,12 @@ def test_a_later_call_sees_new_source_rows(spark, tmp_path):
     shutil.move(f"{root}/boxes.parquet", f"{root}/more/part-old.parquet")
     shutil.move(f"{root}/more", f"{root}/boxes.parquet")
     assert jobs.box_history(spark, root).count() == 2 * before
+
+
+def test_scatter_points_keep_every_variant_image(spark):
+    stored = spark.createDataFrame([("A", 1.0, 2.0, 3.0, 4.0)], "mid string, x_tsne double, y_tsne double, x_umap double, y_umap double")
+    images = spark.createDataFrame([(1, "A-1", "A", "u1"), (2, "A-2", "A", "u2")], "variant_id long, sku string, mid string, url string")
+    genders = spark.createDataFrame([(2, "A-2", "girl"), (2, "A-2", "boy"), (3, "A-3", "boy")], "variant_id long, sku string, gender string")
+    got = catalog.scatter_points(stored, genders, images).collect()
+    assert sorted((r.title, r.imgs, r.gender or "", r.x, r.y) for r in got) == [
+        ("A-1", "u1", "", 1.0, 2.0), ("A-2", "u2", "boy", 1.0, 2.0), ("A-2", "u2", "girl", 1.0, 2.0)]
