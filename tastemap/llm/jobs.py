@@ -40,8 +40,8 @@ def id_remainder(doc_id: str, parts: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts
 
 
-def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents that lose lines which an earlier document has: the spans removed, the ids of
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that lose sentences which an earlier document has: the spans removed, the ids of
     the documents that keep them, and the text that is left."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     clean = line_dedup.without_repeats(docs).where("removed is not null")

@@ -1,4 +1,4 @@
-"""Removal of lines or paragraphs that an earlier document already has.
+"""Removal of sentences, lines or paragraphs that an earlier document already has.
 
 Every unit of every text is normalised and hashed. The digests are grouped over all
 documents: the unit that comes first by document rank and place stays, the others go.
@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.llm.words import free_name
-from tastemap.session import cut_lineage
 
 #: What ends a unit.
 LINES, PARAGRAPHS = r"\n", r"\n[\x20\t\r]*\n"
+#: Also cuts a line at its sentences, so that a passage is found behind other text in its line.
+SENTENCES = r"\n|(?<=[.!?])[\x20\t]+"
 #: White space and ASCII punctuation, which normalisation turns into one space.
 BREAKS = re.compile(r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -42,7 +43,7 @@ def spans(text: str, ends: re.Pattern) -> Iterator[tuple[int, int]]:
     yield start, len(text)
 
 
-def unit_digests(docs: DataFrame, rank: str = "doc_id", text: str = "text", ends: str = LINES, min_words: int = 5) -> DataFrame:
+def unit_digests(docs: DataFrame, rank: str = "doc_id", text: str = "text", ends: str = SENTENCES, min_words: int = 5) -> DataFrame:
     """One row for each unit that is long enough: rank, copy, start, end, digest."""
     pattern = re.compile(ends)
 
@@ -74,7 +75,7 @@ def repeated_units(docs: DataFrame, rank: str = "doc_id", text: str = "text", **
     The first unit of each digest is found by a minimum, which every task takes over its own
     rows before any are shuffled, so a line that a third of all documents share costs no more.
     """
-    found = cut_lineage(unit_digests(docs, rank, text, **how))
+    found = unit_digests(docs, rank, text, **how)
     place = F.struct(F.col("rank").isNull().alias("last"), "rank", "copy", "start")
     firsts = found.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     return (found.withColumn("place", place).join(firsts, "digest").where("place != first")
@@ -85,7 +86,7 @@ def without_repeats(docs: DataFrame, rank: str = "doc_id", text: str = "text", r
     """`docs` with the repeated units cut out of `text`, and their original spans in `removed`.
 
     `removed` is an array of (start, end, first_rank), null where nothing was removed. A
-    removed unit goes with the line end that follows it. A column of that name is replaced.
+    removed unit goes with the line end or space that follows it. A column of that name is replaced.
     """
     docs = docs.drop(removed) if removed not in (rank, text) else docs
     gone = (repeated_units(docs, rank, text, **how).groupBy("rank", "copy")
@@ -102,7 +103,7 @@ def without_repeats(docs: DataFrame, rank: str = "doc_id", text: str = "text", r
         kept, at = [], 0
         for span in spans:
             kept.append(whole[at:span["start"]])
-            at = span["end"] + (whole[span["end"]:span["end"] + 1] == "\n")
+            at = span["end"] + (whole[span["end"]:span["end"] + 1] in ("\n", " "))
         return "".join(kept) + whole[at:]
 
     columns = [cut(F.col(text), F.col(f"{key}_gone")).alias(c) if c == text else F.col(c) for c in docs.columns]
