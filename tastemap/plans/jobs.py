@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemap.operators import catalog, extract, features, indexing, integrity, prune, split
+from tastemap.operators import catalog, extract, hybrid, indexing, integrity, prune, split
 from tastemap.operators import evaluation, factors, layouts, neighbours, summaries, training
 from tastemap.operators import incremental, tuning
 from tastemap.plans.run import RecommenderRun
@@ -158,17 +158,12 @@ def eval_train(spark: SparkSession, root: str) -> DataFrame:
 # features and catalogue -------------------------------------------------------------------
 def onehot_features(spark: SparkSession, root: str) -> DataFrame:
     """One gender-and-size token per kid and per item, numbered per side."""
-    run = RecommenderRun(spark, root)
-    return features.onehot_features(run.user_attributes, run.index, run.pruned_weighted,
-                                    run.tables.variant_sizes, run.tables.variant_genders)
+    return RecommenderRun(spark, root).onehot_features
 
 
 def identity_features(spark: SparkSession, root: str) -> DataFrame:
     """An identity block before the token block, for both sides."""
-    run = RecommenderRun(spark, root)
-    onehot = features.onehot_features(run.user_attributes, run.index, run.pruned_weighted,
-                                      run.tables.variant_sizes, run.tables.variant_genders)
-    return features.identity_features(onehot, run.index)
+    return RecommenderRun(spark, root).identity_features
 
 
 def item_images(spark: SparkSession, root: str) -> DataFrame:
@@ -276,6 +271,13 @@ def train_warp_kos(spark: SparkSession, root: str, epochs: int = 1) -> DataFrame
     return _fit(spark, root, "warp-kos", epochs)
 
 
+def train_hybrid(spark: SparkSession, root: str, epochs: int = 1) -> DataFrame:
+    """Vectors of kid and item features, whose sums are trained with the WARP loss."""
+    run = RecommenderRun(spark, root)
+    state = hybrid.fit(cut_lineage(run.identity_features), run.train, epochs)
+    return state.select("side", F.col("idx").alias("feature_idx"), "factors", "bias")
+
+
 def train_resume(spark: SparkSession, root: str, first: int = 1, more: int = 1) -> DataFrame:
     """Train WARP for ``first`` epochs, store the state, then resume it for ``more``."""
     run = RecommenderRun(spark, root)
@@ -370,7 +372,7 @@ def approx_knn_graph(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in
-           {"DataFrame", "SparkSession", "F", "catalog", "extract", "features", "indexing",
+           {"DataFrame", "SparkSession", "F", "catalog", "extract", "hybrid", "indexing",
             "integrity", "prune", "split", "summaries", "evaluation", "factors", "training", "tuning", "neighbours", "cut_lineage",
             "layouts", "incremental", "ingest", "ensure_checkpoint_dir",
             "RecommenderRun", "SourceTables",

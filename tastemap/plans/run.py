@@ -127,6 +127,15 @@ class RecommenderRun:
     def user_attributes(self) -> DataFrame:
         return features.user_attributes(self.history, self.pairs)
 
+    @cached_property
+    def onehot_features(self) -> DataFrame:
+        return features.onehot_features(self.user_attributes, self.index, self.pruned_weighted,
+                                        self.tables.variant_sizes, self.tables.variant_genders)
+
+    @cached_property
+    def identity_features(self) -> DataFrame:
+        return features.identity_features(self.onehot_features, self.index)
+
     @cached_property
     def stand_in(self) -> tuple[DataFrame, DataFrame]:
         """(user_factors, item_factors) borrowed from the vector table, for the scoring path."""
