@@ -127,7 +127,7 @@ def _masked_scores(u_mat: np.ndarray, i_mat: np.ndarray, i_ids: np.ndarray,
     return scores
 
 
-def _top_k_rows(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def best_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """(row, col) of each row's best k finite scores, ties to the lower column."""
     n_rows, n_cols = scores.shape
     if n_cols > k:
@@ -156,7 +156,7 @@ def _top_k_kernel(k: int):
             chunk = users.iloc[start:start + CHUNK_USERS]
             u_mat = np.vstack(chunk["factors"].to_numpy()).astype(np.float64, copy=False)
             scores = _masked_scores(u_mat, i_mat, i_ids, chunk["skip"])
-            rows, cols = _top_k_rows(scores, k)
+            rows, cols = best_columns(scores, k)
             out.append(pd.DataFrame({
                 "user_idx": chunk["user_idx"].to_numpy(dtype=np.int64)[rows],
                 "item_idx": i_ids[cols],

@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemap.operators import catalog, extract, hybrid, indexing, integrity, prune, split
+from tastemap.operators import catalog, cells, extract, hybrid, indexing, integrity, prune, split
 from tastemap.operators import evaluation, factors, layouts, neighbours, summaries, training
 from tastemap.operators import incremental, tuning
 from tastemap.plans.run import RecommenderRun
@@ -363,16 +363,15 @@ def umap_layout(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_knn_graph(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    """Ten nearest other items for every surviving item, scored block by block."""
+    """About ten nearest other items for every surviving item, from the cells around each."""
     run = RecommenderRun(spark, root)
     _, items = run.stand_in
-    vectors = (indexing.item_ids(run.index).join(items, "item_idx")
-               .select("mid", F.col("item_idx").alias("idx"), F.col("factors").alias("vector")))
-    return neighbours.knn_graph(vectors.select("mid", "vector"), k, index=vectors)
+    vectors = indexing.item_ids(run.index).join(items, "item_idx")
+    return cells.approx_knn_graph(vectors.select("mid", F.col("factors").alias("vector")), k)
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in
-           {"DataFrame", "SparkSession", "F", "catalog", "extract", "hybrid", "indexing",
+           {"DataFrame", "SparkSession", "F", "catalog", "cells", "extract", "hybrid", "indexing",
             "integrity", "prune", "split", "summaries", "evaluation", "factors", "training", "tuning", "neighbours", "cut_lineage",
             "layouts", "incremental", "ingest", "ensure_checkpoint_dir",
             "RecommenderRun", "SourceTables",
