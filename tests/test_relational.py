@@ -301,3 +301,11 @@ def test_scatter_points_keep_every_variant_image(spark):
     got = catalog.scatter_points(stored, genders, images).collect()
     assert sorted((r.title, r.imgs, r.gender or "", r.x, r.y) for r in got) == [
         ("A-1", "u1", "", 1.0, 2.0), ("A-2", "u2", "boy", 1.0, 2.0), ("A-2", "u2", "girl", 1.0, 2.0)]
+
+
+@pytest.mark.parametrize("splits, message", [(["train", "test"], "both"), (["train"], "matrix")])
+def test_leakage_check_fails_on_overlap_and_on_lost_cells(spark, splits, message):
+    matrix = spark.createDataFrame([(0, 0, 1), (0, 1, 1)], "user_idx long, item_idx long, weight long")
+    dealt = spark.createDataFrame([(0, 0, 1, s) for s in splits], "user_idx long, item_idx long, weight long, split string")
+    with pytest.raises(ValueError, match=message):
+        split.leakage_check(dealt, matrix)
