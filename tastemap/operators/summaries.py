@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemap.operators.indexing import global_row_index
+from tastemap.session import cut_lineage
 
 TOP_K = 1000
 
@@ -92,7 +93,7 @@ def approx_top_items(rows: DataFrame, k: int = TOP_K, item: str = "mid",
     clean = rows.where(F.col(item).isNotNull()).select(*cols)
     local = clean.mapInPandas(_misra_gries_partition(item, weight, capacity),
                               f"{item} string, cnt long")
-    merged = local.groupBy(item).agg(F.sum("cnt").alias("cnt"))
+    merged = cut_lineage(local.groupBy(item).agg(F.sum("cnt").alias("cnt")))  # read twice below
     cut_row = merged.orderBy(F.desc("cnt"), F.asc(item)).offset(capacity).limit(1).first()
     cut = int(cut_row["cnt"]) if cut_row is not None else 0
     reduced = merged.select(item, (F.col("cnt") - F.lit(cut)).alias("n_rows_est")).where(

@@ -309,3 +309,10 @@ def test_leakage_check_fails_on_overlap_and_on_lost_cells(spark, splits, message
     dealt = spark.createDataFrame([(0, 0, 1, s) for s in splits], "user_idx long, item_idx long, weight long, split string")
     with pytest.raises(ValueError, match=message):
         split.leakage_check(dealt, matrix)
+
+
+def test_approximate_ranking_finds_every_frequent_item(spark):
+    rows = spark.range(20_000).selectExpr("if(id % 4 < 3, concat('hot', id % 4), concat('m', id)) mid")
+    found = summaries.approx_top_items(rows, k=3, capacity=19).orderBy("rank").collect()
+    assert sorted(r.mid for r in found) == ["hot0", "hot1", "hot2"]
+    assert all(4000 <= r.n_rows_est <= 5000 for r in found)
