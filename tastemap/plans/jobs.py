@@ -332,9 +332,9 @@ def knn_graph(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _layout_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, int]:
-    """(top-item vectors, their neighbour graph, item count)."""
+    """(top-item vectors, their neighbour graph, number of items that have a vector)."""
     vectors = cut_lineage(export_embeddings(spark, root))
-    n = vectors.count()
+    n = vectors.where("vector is not null").count()
     return vectors, cut_lineage(neighbours.knn_graph(vectors, LAYOUT_NEIGHBOURS, n=n)), n
 
 
