@@ -81,12 +81,16 @@ def _power(base: np.uint64, size: int) -> np.ndarray:
     return _powers[base][:size]
 
 
+def sequence_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of values[starts[i] : ends[i]] for each i, from one running sum; values are spread 64-bit integers."""
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power(_BASE, len(values)), out=total[1:])
+    return mixed((total[ends] - total[starts]) * _power(_INVERSE, len(values) + 1)[starts])
+
+
 def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes data[starts[i] : ends[i]] for each i, from one running sum."""
-    spread = mixed(np.arange(1, 257, dtype=np.uint64))
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(spread[data] * _power(_BASE, len(data)), out=total[1:])
-    return mixed((total[ends] - total[starts]) * _power(_INVERSE, len(data) + 1)[starts])
+    """A 64-bit hash of the bytes data[starts[i] : ends[i]] for each i."""
+    return sequence_hashes(mixed(np.arange(1, 257, dtype=np.uint64))[data], starts, ends)
 
 
 class Words:
