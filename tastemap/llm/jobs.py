@@ -41,10 +41,11 @@ def id_remainder(doc_id: str, parts: int) -> Column:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents that lose sentences which an earlier document has: the spans removed, the ids of
-    the documents that keep them, and the text that is left."""
+    """Each document without the passages that an earlier document has: the spans removed, the ids of
+    the documents that keep them, and the text that is left. Both lists are empty where nothing was removed."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    clean = line_dedup.without_repeats(docs).where("removed is not null")
+    clean = line_dedup.without_repeats(docs)
+    clean = clean.withColumn("removed", F.coalesce("removed", F.array().cast(clean.schema["removed"].dataType)))
     return clean.select("doc_id", F.size("removed").alias("n_removed"), F.array_distinct("removed.first_rank").alias("first_doc_ids"),
                         F.transform("removed", lambda r: F.struct(r["start"].alias("start"), r["end"].alias("end"))).alias("removed"), "text")
 
