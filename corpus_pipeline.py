@@ -29,16 +29,31 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return subword_classifier.with_scores(docs, model, score=score).where(F.col(score) >= GOOD_QUALITY).select(*docs.columns)
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """`docs` with a number of its own for each row, and that column's name.
+
+    Ids can be null or repeated. The rows are written before use, so that each keeps its number.
+    """
+    row, spark = free_name(docs, "row"), docs.sparkSession
+    path = f"{ensure_checkpoint_dir(spark)}/numbered-{uuid.uuid4().hex}"
+    docs.withColumn(row, F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    return spark.read.parquet(path), row
+
+
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
-    others = near_duplicates.with_components(docs).where("id != component_id")
-    return docs.join(others.select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near duplicates: that with the least id, a null id being last."""
+    rows, row = numbered(docs)
+    groups = near_duplicates.with_components(rows, row).select(F.col("id").alias(row), "component_id")
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    firsts = rows.select(row, "doc_id").join(groups, row).groupBy("component_id").agg(F.min(place)[row].alias(row))
+    return rows.join(firsts.select(row), row, "left_semi").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a copy of a benchmark item."""
-    copies = decontamination.find_copies(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(copies.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows, row = numbered(docs)
+    copies = decontamination.find_copies(rows, read_table(spark, sf_dir, "benchmark"), row)
+    return rows.join(copies.select(F.col("doc_id").alias(row)).distinct(), row, "left_anti").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
