@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.llm import (
+    class_models,
     decontamination,
     lattice_model,
     line_dedup,
@@ -29,6 +30,8 @@ from tastemap.session import ensure_checkpoint_dir
 SHARDS = 8
 #: A document is kept if its score for good quality is at least this.
 GOOD_QUALITY = 0.3
+#: A document is toxic if its score is at least this.
+TOXIC = 0.5
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,6 +81,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", (id_remainder("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of each document, from two language models that never saw a fifth of the labels."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").where(id_remainder("doc_id", 5) != 0)
+    scored = class_models.with_scores(docs, class_models.learn(docs, labels, "toxic"))
+    return scored.select("doc_id", F.coalesce(id_remainder("doc_id", 5) == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """The measurements, failed rules and verdict of each document."""
     ledger = rule_ledger.judge(rule_ledger.measure(read_table(spark, folder, "documents").select("doc_id", "text")))
