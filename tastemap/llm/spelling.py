@@ -3,8 +3,8 @@
 Words are counted over all texts. Near words are found without comparing all pairs. The pairs
 of neighbouring characters (bigrams) of each word are ordered from the rarest in the vocabulary
 to the most common. One edit changes two bigrams at most, so of two that don't overlap, the
-pivots, one survives in every near word, and it is among that word's rarest three or the near
-word's own pivots are among this word's. Dynamic programming picks the pivots that the fewest
+pivots, one survives in every near word. It is among the near word's rarest three, unless the near word's
+third rarest is rarer than this word's; then it is the other way round. Dynamic programming picks the pivots that the fewest
 words share. They are joined with the rarest bigrams of words of fitting length, at the places
 to which the edits can have moved them, and what is found is verified.
 
@@ -28,6 +28,9 @@ MIN_LENGTH, MIN_COUNT = 6, 5
 #: How much more frequent a word must be to count as the right form of a near one.
 RATIO = 5
 
+#: Up to so many different bigrams are sent to every task; more are joined by a shuffle.
+BROADCAST_GRAMS = 100_000
+
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -64,7 +67,9 @@ def near_words(words: DataFrame, edits: int = 1) -> DataFrame:
     """
     size = 2 * edits + 1
     grams = words.select("word", F.posexplode(F.transform(F.sequence(F.lit(1), F.length("word") - 1), lambda i: F.substr("word", i, F.lit(2)))).alias("place", "gram"))
-    shared = grams.groupBy("gram").agg(F.count("*").alias("cost"))
+    shared = cut_lineage(grams.groupBy("gram").agg(F.count("*").alias("cost")))
+    if shared.count() <= BROADCAST_GRAMS:
+        shared = F.broadcast(shared)
     ranked = (grams.join(shared, "gram").groupBy("word").agg(F.sort_array(F.collect_list(F.struct("cost", "gram", "place"))).alias("grams"))
               .withColumn("last", F.get("grams", F.lit(size - 1)))
               .withColumn("grams", F.filter("grams", lambda g: F.struct(g["cost"], g["gram"]) <= F.struct("last.cost", "last.gram"))))
@@ -73,13 +78,13 @@ def near_words(words: DataFrame, edits: int = 1) -> DataFrame:
     def chosen(places: pd.Series, costs: pd.Series) -> pd.Series:
         return pd.Series([pivots(sorted(zip(p.tolist(), c.tolist())), edits + 1) for p, c in zip(places, costs)])
 
-    ranked = cut_lineage(ranked.select("word", F.length("word").alias("length"), "grams", chosen("grams.place", "grams.cost").alias("pivots")))
-    index = ranked.select(F.col("word").alias("b"), F.col("length").alias("b_length"), F.inline("grams")).drop("cost")
+    ranked = cut_lineage(ranked.select("word", F.length("word").alias("length"), F.col("last.cost").alias("last"), "grams", chosen("grams.place", "grams.cost").alias("pivots")))
+    index = ranked.select(F.col("word").alias("b"), F.col("length").alias("b_length"), F.col("last").alias("b_last"), F.inline("grams")).drop("cost")
     moves = [(grown, moved) for grown in range(-edits, edits + 1) for moved in range(-edits, edits + 1) if abs(moved) + abs(grown - moved) <= edits]
-    probes = (ranked.select("word", "length", F.explode(F.filter("grams", lambda g: F.array_contains("pivots", g["place"]))).alias("g"))
-              .select(F.col("word").alias("a"), F.col("g.gram").alias("gram"), F.inline(F.array(*[
+    probes = (ranked.select("word", "length", "last", F.explode(F.filter("grams", lambda g: F.array_contains("pivots", g["place"]))).alias("g"))
+              .select(F.col("word").alias("a"), "last", F.col("g.gram").alias("gram"), F.inline(F.array(*[
                   F.struct((F.col("length") + grown).alias("b_length"), (F.col("g.place") + moved).alias("place")) for grown, moved in moves]))))
-    found = probes.join(index, ["gram", "b_length", "place"]).where((F.col("a") != F.col("b")) & (F.levenshtein("a", "b", edits) >= 0))
+    found = probes.join(index, ["gram", "b_length", "place"]).where((F.col("last") <= F.col("b_last")) & (F.col("a") != F.col("b")) & (F.levenshtein("a", "b", edits) >= 0))
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
