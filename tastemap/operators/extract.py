@@ -72,7 +72,7 @@ def cutoff_timestamp(as_of: str | dt.date | None, lag_days: int) -> Column:
     return F.date_sub(day, lag_days).cast("timestamp_ntz")
 
 
-def _variant_fanout(product_variants: DataFrame, variant_sizes: DataFrame,
+def usable_variants(product_variants: DataFrame, variant_sizes: DataFrame,
                     variant_genders: DataFrame, excluded_skus: Sequence[str]) -> DataFrame:
     """One row per usable variant with its size and gender row counts (at least 1 each)."""
     sizes = variant_sizes.groupBy("variant_id").agg(F.count(F.lit(1)).alias("n_sizes"))
@@ -124,7 +124,7 @@ def kept_interactions_weighted(boxes: DataFrame, shop_orders: DataFrame, line_it
               .join(shop_orders.select(F.col("id").alias("order_id")), "order_id", "left_semi"))
     lines = line_items.select(F.col("id").alias("line_item_id"), "order_id", "variant_id")
     per_line = _kept_units_per_line(inventory_units, return_items)
-    variants = _variant_fanout(product_variants, variant_sizes, variant_genders, excluded_skus)
+    variants = usable_variants(product_variants, variant_sizes, variant_genders, excluded_skus)
     line_mult = F.when(F.col("n_units").isNull(), F.lit(1)).otherwise(F.col("n_kept"))
     return (chosen.join(lines, "order_id")
             .join(per_line, "line_item_id", "left")

@@ -18,6 +18,7 @@ from tastemap.plans.run import RecommenderRun
 from tastemap.session import cut_lineage, ensure_checkpoint_dir
 from tastemap.sources import ingest
 from tastemap.sources import SourceTables
+from tastemap.streaming import cohort, purchases
 
 
 def _kept_tables(t: SourceTables) -> tuple[DataFrame, ...]:
@@ -57,13 +58,33 @@ INCREMENTAL_RUNS = ("2026-06-30", "2026-12-31")
 def kept_interactions_incremental(spark: SparkSession, root: str,
                                   runs: tuple[str, ...] = INCREMENTAL_RUNS,
                                   folder: str | None = None) -> DataFrame:
-    """The stored kept-purchase table after one refresh per as_of date, in order."""
+    """The stored kept-purchase table after one refresh per as_of date, in order.
+
+    With the folder of earlier runs, each run takes in only the source files that are new.
+    """
     folder = folder or incremental.new_table_folder(spark, "kept")
-    stored = None
     for as_of in runs:
-        target = RecommenderRun(spark, root, as_of=as_of).kept_weighted
-        stored = incremental.refresh_kept(spark, folder, target, as_of)
-    return extract.expand_bag(stored.select("uid", "id", "sku", "mid", "n"))
+        stored = purchases.refresh_kept(spark, root, folder, as_of)
+    return extract.expand_bag(stored)
+
+
+def kept_interactions_stream(spark: SparkSession, root: str, as_of: str | None = None,
+                             folder: str | None = None, files_at_once: int | None = None) -> DataFrame:
+    """Kept purchases maintained from streams of the five activity tables, once all are drained.
+
+    A call with the folder of a job that was stopped goes on from its checkpoint. To keep the
+    table current without end, run ``purchases.follow_purchases`` with a trigger.
+    """
+    folder = folder or incremental.new_table_folder(spark, "kept-stream")
+    return extract.expand_bag(purchases.refresh_kept(spark, root, folder, as_of, files_at_once=files_at_once))
+
+
+def repeat_cohort_stream(spark: SparkSession, root: str, folder: str | None = None,
+                         files_at_once: int | None = None) -> DataFrame:
+    """The repeat cohort and when each kid qualified, from a stream of boxes, once it is drained."""
+    folder = folder or incremental.new_table_folder(spark, "cohort-stream")
+    cohort.follow_boxes(spark, root, folder, files_at_once=files_at_once).awaitTermination()
+    return cohort.current_cohort(spark, root, folder)
 
 
 # pruning ----------------------------------------------------------------------------------
@@ -368,11 +389,3 @@ def approx_knn_graph(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     _, items = run.stand_in
     vectors = indexing.item_ids(run.index).join(items, "item_idx")
     return cells.approx_knn_graph(vectors.select("mid", F.col("factors").alias("vector")), k)
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in
-           {"DataFrame", "SparkSession", "F", "catalog", "cells", "extract", "hybrid", "indexing",
-            "integrity", "prune", "split", "summaries", "evaluation", "factors", "training", "tuning", "neighbours", "cut_lineage",
-            "layouts", "incremental", "ingest", "ensure_checkpoint_dir",
-            "RecommenderRun", "SourceTables",
-            "annotations", "uuid"}]

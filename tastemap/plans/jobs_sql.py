@@ -399,3 +399,13 @@ def _ingest_sql(name: str) -> str:
 
 
 INGEST_SOURCE_TABLES_SQL = "\nUNION ALL\n".join(_ingest_sql(n) for n in _INGESTED)
+
+KEPT_INTERACTIONS_STREAM_SQL = KEPT_INTERACTIONS_SQL
+
+# The kid qualifies with the first box after its earliest one, or without a time by an untimed box.
+REPEAT_COHORT_STREAM_SQL = """
+WITH times AS (
+  SELECT kid_profile_id AS uid, approved_at, dense_rank() OVER (PARTITION BY kid_profile_id ORDER BY approved_at NULLS LAST) AS place
+  FROM boxes WHERE state = 'final' AND kid_profile_id IN (SELECT id FROM kid_profiles))
+SELECT DISTINCT uid, approved_at AS qualifying_at FROM times WHERE place = 2
+"""

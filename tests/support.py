@@ -24,6 +24,7 @@ def duck_views(root: str) -> duckdb.DuckDBPyConnection:
     for name in SOURCE_TABLES:
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
+            path = os.path.join(path, "*.parquet") if os.path.isdir(path) else path
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 

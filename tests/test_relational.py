@@ -284,7 +284,9 @@ def test_sizes_are_read_as_written(spark):
 def test_a_later_call_sees_new_source_rows(spark, tmp_path):
     import shutil
     from tastemap.plans import jobs
-    shutil.copytree(data_dir("sf0.001"), tmp_path / "exports")
+    (tmp_path / "exports").mkdir()
+    for name in ("boxes.parquet", "kid_profiles.parquet"):  # contents only, since the source may be read-only
+        shutil.copyfile(f"{data_dir('sf0.001')}/{name}", tmp_path / "exports" / name)
     root = str(tmp_path / "exports")
     before = jobs.box_history(spark, root).count()
     boxes = spark.read.parquet(f"{root}/boxes.parquet").withColumn("id", F.col("id") + 10_000_000)
