@@ -111,16 +111,19 @@ def kept_interactions_weighted(boxes: DataFrame, shop_orders: DataFrame, line_it
                                variant_genders: DataFrame, *, start: str = DEFAULT_START,
                                as_of: str | dt.date | None = None,
                                lag_days: int = DEFAULT_LAG_DAYS,
-                               excluded_skus: Sequence[str] = DEFAULT_EXCLUDED_SKUS) -> DataFrame:
+                               excluded_skus: Sequence[str] = DEFAULT_EXCLUDED_SKUS,
+                               box_columns: Sequence[str] = ()) -> DataFrame:
     """Kept purchases as (uid, id, sku, mid, n): one row per order line, n its match count.
 
+    Columns of the box named in ``box_columns`` come after these.
+
     n equals the number of rows the full eight-table join gives for that line after the
     kept and SKU filters; lines with n = 0 are dropped.
     """
     ts = F.col("approved_at")
     window = (ts > F.lit(start).cast("timestamp_ntz")) & (ts < cutoff_timestamp(as_of, lag_days))
     chosen = (boxes.where((F.col("state") == "final") & window)
-              .select(F.col("kid_profile_id").alias("uid"), "order_id")
+              .select(F.col("kid_profile_id").alias("uid"), "order_id", *box_columns)
               .join(shop_orders.select(F.col("id").alias("order_id")), "order_id", "left_semi"))
     lines = line_items.select(F.col("id").alias("line_item_id"), "order_id", "variant_id")
     per_line = _kept_units_per_line(inventory_units, return_items)
@@ -130,7 +133,7 @@ def kept_interactions_weighted(boxes: DataFrame, shop_orders: DataFrame, line_it
             .join(per_line, "line_item_id", "left")
             .join(variants, "variant_id")
             .select("uid", F.col("variant_id").alias("id"), "sku", item_code("sku").alias("mid"),
-                    (line_mult * F.col("n_variant")).alias("n"))
+                    (line_mult * F.col("n_variant")).alias("n"), *box_columns)
             .where(F.col("n") > 0))
 
 

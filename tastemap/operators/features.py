@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemap.functions import tops_size_fields
 from tastemap.operators.indexing import dense_ids, item_ids, user_ids
 
 UNKNOWN = "unknown"
@@ -26,6 +27,12 @@ def _token(gender, size) -> F.Column:
                     F.coalesce(size.cast("string"), F.lit(UNKNOWN)))
 
 
+def profile_tokens(kid_profiles: DataFrame) -> DataFrame:
+    """(uid, token) of every kid with a profile, whether it ever bought anything or not."""
+    _, size, _ = tops_size_fields("preferences")
+    return kid_profiles.select(F.col("id").alias("uid"), _token(F.col("gender"), size).alias("token"))
+
+
 def onehot_features(attributes: DataFrame, index: DataFrame, pruned_rows: DataFrame,
                     variant_sizes: DataFrame, variant_genders: DataFrame) -> DataFrame:
     """(side, entity_idx, token, feature_idx, value): one token row per user and per item.

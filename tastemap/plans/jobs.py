@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tastemap.operators import catalog, cells, extract, hybrid, indexing, integrity, prune, split
 from tastemap.operators import evaluation, factors, layouts, neighbours, summaries, training
-from tastemap.operators import incremental, tuning
+from tastemap.operators import backtest, incremental, newcomers, tuning
 from tastemap.plans.run import RecommenderRun
 from tastemap.session import cut_lineage, ensure_checkpoint_dir
 from tastemap.sources import ingest
@@ -272,6 +272,10 @@ def model_evaluation_summary(spark: SparkSession, root: str) -> DataFrame:
                                          evaluation.ranking_auc(*args))
 
 
+#: Epochs of a fully trained model, those of a whole learning curve.
+TRAINED = 105
+
+
 def _fit(spark: SparkSession, root: str, loss: str, epochs: int) -> DataFrame:
     run = RecommenderRun(spark, root)
     return training.model_of(training.fit(run.index, run.train, epochs, loss))
@@ -322,6 +326,32 @@ def tune_ranking_model(spark: SparkSession, root: str) -> DataFrame:
     return tuning.tune(run.index, run.train, run.test, run.eval_train, run.chosen_users)
 
 
+def recommend_new_kids(spark: SparkSession, root: str, epochs: int = TRAINED) -> DataFrame:
+    """Twenty items for every kid that the purchase matrix does not know, from its gender and size."""
+    run = RecommenderRun(spark, root)
+    features = cut_lineage(run.identity_features)
+    state = hybrid.fit(features, run.train, epochs)
+    return newcomers.recommend_new_kids(run.tables.kid_profiles, run.index, run.onehot_features, hybrid.entity_model(state, features),
+                                        state, run.kept_weighted)
+
+
+def compare_models(spark: SparkSession, root: str, epochs: int = TRAINED) -> DataFrame:
+    """The plain model, the one with features, and a ranking by kept pieces, on the same held-out purchases."""
+    run = RecommenderRun(spark, root)
+    features = cut_lineage(run.identity_features)
+    plain = training.model_of(training.fit(run.index, run.train, epochs))
+    summed = cut_lineage(hybrid.entity_model(hybrid.fit(features, run.train, epochs), features))
+    return evaluation.compare({"most_kept": evaluation.most_kept_factors(run.train, run.index), "warp": factors.scoring_factors(plain),
+                               "warp_features": factors.scoring_factors(summed)}, run.test, run.eval_train, run.chosen_users)
+
+
+def backtest_over_time(spark: SparkSession, root: str, epochs: int = TRAINED, cutoffs: tuple[str, ...] = backtest.CUTOFFS) -> DataFrame:
+    """How well a model of the purchases before each cutoff predicts those of the year after it."""
+    t = SourceTables(spark, root)
+    kept = extract.kept_interactions_weighted(*_kept_tables(t), box_columns=["approved_at"])
+    return backtest.backtest(kept, t.kid_profiles, t.boxes, cutoffs, epochs)
+
+
 # product map ------------------------------------------------------------------------------
 LAYOUT_NEIGHBOURS = 150
 
