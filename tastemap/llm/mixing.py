@@ -6,7 +6,7 @@ equal to the rest. That draw is a hash of the seed and the document, so reruns a
 task depends on another. Everything is made of built-in functions.
 
 A source without words has target 0 and rate 0. Null is a source of its own. Rows with equal
-id and text draw alike. Columns that the mix adds replace columns of the same name.
+id and text draw alike.
 """
 
 from __future__ import annotations
@@ -14,13 +14,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemap.llm.words import word_count
+from tastemap.llm.words import free_name, word_count
 
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST_REPEATS = 2.0
 #: Up to so many sources, their rates are sent to every task; beyond it they are joined.
 BROADCAST_SOURCES = 10_000
+#: What the mix finds out about each row.
+ADDED = ("size", "source_size", "target", "copies")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, most: float = MOST_REPEATS) -> DataFrame:
@@ -46,23 +48,38 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
     return levels.select("source", "source_size", "weight", target.alias("target"))
 
 
-def with_copies(docs: DataFrame, size: Column | None = None, doc_id: str = "doc_id", text: str = "text",
-                source: str = "source", seed: int = 0, **plan) -> DataFrame:
-    """Add size, source_size, target and copies (how often the mix takes the row)."""
-    docs = docs.drop(*[c for c in ("size", "source_size", "target", "copies") if c not in (doc_id, text, source)])
-    sized = docs.withColumn("size", word_count(F.col(text)) if size is None else size)
-    totals = sized.groupBy(F.col(source).alias("source")).agg(F.sum("size").alias("source_size"))
-    rates = source_targets(totals, **plan).select(F.col("source").alias("_source"), "source_size", "target")
+def _planned(docs: DataFrame, size: Column | None, doc_id: str, text: str, source: str, seed: int, **plan) -> tuple[DataFrame, dict[str, str]]:
+    """`docs` with the columns of ADDED under free names, and those names."""
+    names = {name: free_name(docs, name) for name in (*ADDED, "mixed_source")}
+    sized = docs.withColumn(names["size"], word_count(F.col(text)) if size is None else size)
+    totals = sized.groupBy(F.col(source).alias("source")).agg(F.sum(names["size"]).alias("source_size"))
+    rates = source_targets(totals, **plan).select(
+        F.col("source").alias(names["mixed_source"]), F.col("source_size").alias(names["source_size"]), F.col("target").alias(names["target"]))
     known = rates.limit(BROADCAST_SOURCES + 1).collect()
     if len(known) <= BROADCAST_SOURCES:
         rates = F.broadcast(docs.sparkSession.createDataFrame(known, rates.schema))
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    whole, target = F.col(names["source_size"]), F.col(names["target"])
+    rate = F.when(whole > 0, target / whole).otherwise(0.0)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text)), 11) / float(1 << 53)
-    return (sized.join(rates, F.col(source).eqNullSafe(F.col("_source")), "left").drop("_source")
-            .withColumn("copies", (F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)).cast("int")))
+    copies = (F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)).cast("int")
+    joined = sized.join(rates, F.col(source).eqNullSafe(F.col(names["mixed_source"])), "left")
+    return joined.withColumn(names["copies"], copies).drop(names["mixed_source"]), names
+
+
+def with_copies(docs: DataFrame, size: Column | None = None, doc_id: str = "doc_id", text: str = "text",
+                source: str = "source", seed: int = 0, **plan) -> DataFrame:
+    """Add size, source_size, target and copies (how often the mix takes the row).
+
+    They replace columns of the same name, unless that is the id, the text or the source.
+    """
+    planned, names = _planned(docs, size, doc_id, text, source, seed, **plan)
+    kept = [c for c in docs.columns if c not in ADDED or c in (doc_id, text, source)]
+    return planned.select(*kept, *[F.col(names[c]).alias(c) for c in ADDED])
 
 
-def mixed_documents(docs: DataFrame, **plan) -> DataFrame:
-    """The mix itself: each row as often as it is taken, with the columns of `docs`."""
-    taken = with_copies(docs, **plan).where("copies > 0")
-    return taken.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+def mixed_documents(docs: DataFrame, size: Column | None = None, doc_id: str = "doc_id", text: str = "text",
+                    source: str = "source", seed: int = 0, **plan) -> DataFrame:
+    """The mix itself: each row as often as it is taken, with the columns of `docs` as they are."""
+    planned, names = _planned(docs, size, doc_id, text, source, seed, **plan)
+    copies = names["copies"]
+    return planned.where(F.col(copies) > 0).withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*docs.columns)

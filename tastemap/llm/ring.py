@@ -69,7 +69,7 @@ def with_shards(docs: DataFrame, shards: int, key: str = "doc_id", nodes: int =
     """
     docs = docs.drop(*[c for c in ("shard", "slot") if c != key])
     places, owner = ring_nodes(shards, nodes)
-    place, arc, row = (free_name(docs, n) for n in ("place", "arc", "row"))
+    place, arc, row, piece = (free_name(docs, n) for n in ("place", "arc", "row", "piece"))
     others = [F.col(c) for c in docs.columns if c != key]
     hashed = F.when(F.col(key).isNotNull() | F.lit(not others), F.xxhash64(key)).otherwise(F.xxhash64(*(others or [F.lit(0)])))
 
@@ -81,8 +81,10 @@ def with_shards(docs: DataFrame, shards: int, key: str = "doc_id", nodes: int =
     counts = [0] * len(places)
     for found in placed.groupBy(arc).count().collect():
         counts[found[0]] = found[1]
-    pieces = docs.sparkSession.createDataFrame(dealt(counts, owner, shards), "_arc int, _from long, _to long, _shard int, _slot long")
+    pieces = docs.sparkSession.createDataFrame(dealt(counts, owner, shards), "arc int, start long, end long, shard int, slot long")
+    pieces = pieces.select(F.struct("*").alias(piece))
     numbered = placed.withColumn(row, F.row_number().over(Window.partitionBy(arc).orderBy(place, key)) - 1)
-    here = (F.col(arc) == F.col("_arc")) & (F.col(row) >= F.col("_from")) & (F.col(row) < F.col("_to"))
+    part = F.col(piece)
+    here = (F.col(arc) == part["arc"]) & (F.col(row) >= part["start"]) & (F.col(row) < part["end"])
     return numbered.join(F.broadcast(pieces), here).select(
-        *[F.col(c) for c in docs.columns], F.col("_shard").alias("shard"), (F.col("_slot") + F.col(row) - F.col("_from")).alias("slot"))
+        *[F.col(c) for c in docs.columns], part["shard"].alias("shard"), (part["slot"] + F.col(row) - part["start"]).alias("slot"))

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.llm.words import SPACES, words
+from tastemap.llm.words import SPACES, free_name, words
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
@@ -91,15 +91,16 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     found = words(F.col(text))
     lines = F.filter(F.split(whole, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
     without = lambda chars: F.length(F.translate(whole, chars, ""))
-    return docs.withColumn("_words", found).withColumns({
-        "n_words": F.size("_words").cast("long"),
+    held = free_name(docs, "words")
+    return docs.withColumn(held, found).withColumns({
+        "n_words": F.size(held).cast("long"),
         "word_chars": without(SPACES).cast("long"),
         "n_symbols": (F.length(whole) - without(SYMBOLS)).cast("long"),
         "n_marks": (F.length(whole) - without("!")).cast("long"),
         "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
-        "n_same_words": named(F.col("_words"), lambda found: F.size(F.filter(found, lambda w, i: (i > 0) & (F.get(found, i - 1) == w)))).cast("long"),
-        "n_repeat_words": repeated_window_words(F.col("_words")),
-    }).drop("_words")
+        "n_same_words": named(F.col(held), lambda found: F.size(F.filter(found, lambda w, i: (i > 0) & (F.get(found, i - 1) == w)))).cast("long"),
+        "n_repeat_words": repeated_window_words(F.col(held)),
+    }).drop(held)
 
 
 def judge(measured: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
