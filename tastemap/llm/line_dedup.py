@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -40,18 +39,44 @@ BREAKS = re.compile(r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 #: First and last characters of scripts without spaces: Thai and Lao, Burmese, Khmer, kana, Chinese.
 UNSPACED = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF)]
 
-_UNSPACED = re.compile("[" + "".join(f"{chr(a)}-{chr(b)}" for a, b in UNSPACED) + "]")
 _IN_WORD = np.array([not BREAKS.match(chr(c)) for c in range(128)] + [True])
 
 
-def normalised(unit: str) -> str:
-    return BREAKS.sub(" ", unit.lower()).strip()
+class TextWords:
+    """The words of a text in lower case, each hashed once; units are compared by the words they hold.
 
+    A character of a script without spaces is a word here, and half a word of a unit's length.
+    """
 
-def length(plain: str) -> int:
-    """The number of words of a normalised text."""
-    n = plain.count(" ") + 1 if plain else 0
-    return n if plain.isascii() else n + len(_UNSPACED.findall(plain)) // 2
+    def __init__(self, text: str):
+        lower = text.lower()
+        if len(lower) != len(text):
+            lower = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+        codes = np.frombuffer(lower.encode("utf-32-le", "surrogatepass"), np.uint32)
+        inside = np.concatenate([[False], _IN_WORD[np.minimum(codes, 128)], [False]])
+        edge = inside[1:] != inside[:-1]
+        begins = edge & inside[1:]
+        self.runs, self.unspaced = np.flatnonzero(begins), None
+        if not text.isascii():
+            alone = np.zeros(len(inside), bool)
+            for first, last in UNSPACED:
+                alone[1:-1] |= (codes >= first) & (codes <= last)
+            if alone.any():
+                self.unspaced = np.flatnonzero(alone[1:-1])
+                edge |= alone[1:] | alone[:-1]
+                begins = edge & inside[1:]
+        self.starts, self.ends = np.flatnonzero(begins), np.flatnonzero(edge & inside[:-1])
+        self.hashes = sequence_hashes(mixed(codes.astype(np.uint64) + np.uint64(1)), self.starts, self.ends)
+
+    def length(self, start: int, stop: int) -> int:
+        """The number of words of text[start:stop], which begins and ends between words."""
+        n = int(self.runs.searchsorted(stop) - self.runs.searchsorted(start))
+        return n if self.unspaced is None else n + int(self.unspaced.searchsorted(stop) - self.unspaced.searchsorted(start)) // 2
+
+    def digests(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """128 bits for the words of each (start, end), in two halves."""
+        first, last = self.starts.searchsorted(places[:, 0]), self.starts.searchsorted(places[:, 1])
+        return sequence_hashes(self.hashes, first, last), sequence_hashes(mixed(self.hashes + np.uint64(1)), first, last)
 
 
 def spans(text: str, ends: re.Pattern, start: int, stop: int) -> Iterator[tuple[int, int]]:
@@ -62,10 +87,10 @@ def spans(text: str, ends: re.Pattern, start: int, stop: int) -> Iterator[tuple[
     yield start, stop
 
 
-def add_units(found: list[tuple[int, int]], text: str, start: int, stop: int, levels: list[re.Pattern], least: int) -> int:
+def add_units(found: list[tuple[int, int]], text: str, words: TextWords, start: int, stop: int, levels: list[re.Pattern], least: int) -> int:
     """Add the units of text[start:stop] to `found`, and return how many words are in none."""
     if not levels:
-        size = length(normalised(text[start:stop]))
+        size = words.length(start, stop)
         if size < least:
             return size
         found.append((start, stop))
@@ -73,7 +98,7 @@ def add_units(found: list[tuple[int, int]], text: str, start: int, stop: int, le
     before, left, run = len(found), 0, (start, start, 0)
     for a, b in [*spans(text, levels[0], start, stop), (stop, stop)]:
         known = len(found)
-        size = add_units(found, text, a, b, levels[1:], least) if a < b else 0
+        size = add_units(found, text, words, a, b, levels[1:], least) if a < b else 0
         if size:
             run = (run[0] if run[2] else a, b, run[2] + size)
         elif run[2] and (len(found) > known or a == stop):
@@ -88,37 +113,24 @@ def add_units(found: list[tuple[int, int]], text: str, start: int, stop: int, le
     return left
 
 
-def picked_runs(text: str, passage: int) -> Iterator[tuple[int, int]]:
+def picked_runs(words: TextWords, passage: int) -> Iterator[tuple[int, int]]:
     """Start and end of runs of half a passage and one word, at least one in each passage.
 
     Of all runs that begin close together the one of least hash is picked, so the choice
-    depends on the words of the passage alone. Characters without spaces are words here.
+    depends on the words of the passage alone.
     """
-    lower = text.lower()
-    if len(lower) != len(text):
-        lower = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
-    codes = np.frombuffer(lower.encode("utf-32-le", "surrogatepass"), np.uint32)
-    inside = np.concatenate([[False], _IN_WORD[np.minimum(codes, 128)], [False]])
-    edge = inside[1:] != inside[:-1]
-    if not text.isascii():
-        alone = np.zeros(len(inside), bool)
-        for first, last in UNSPACED:
-            alone[1:-1] |= (codes >= first) & (codes <= last)
-        edge |= alone[1:] | alone[:-1]
-    starts, ends = np.flatnonzero(edge & inside[1:]), np.flatnonzero(edge & inside[:-1])
-    size = passage // 2 + 1
-    if len(starts) < passage:
+    size, n = passage // 2 + 1, len(words.hashes)
+    if n < passage:
         return
-    words = sequence_hashes(mixed(codes.astype(np.uint64) + np.uint64(1)), starts, ends)
-    first = np.arange(len(words) - size + 1)
-    runs = sequence_hashes(words, first, first + size)
+    first = np.arange(n - size + 1)
+    runs = sequence_hashes(words.hashes, first, first + size)
     near = np.lib.stride_tricks.sliding_window_view(runs, passage - size + 1)
     picks = np.unique(near.argmin(1) + np.arange(len(near)))
     last = None
-    for pick, after in zip(picks.tolist(), [*picks[1:].tolist(), len(words)]):
+    for pick, after in zip(picks.tolist(), [*picks[1:].tolist(), n]):
         if last is None or runs[pick] != runs[last] or after - last > size:  # one word over and over needs no run at each place
             last = pick
-            yield int(starts[pick]), int(ends[pick + size - 1])
+            yield int(words.starts[pick]), int(words.ends[pick + size - 1])
 
 
 def unit_digests(docs: DataFrame, rank: str = "doc_id", text: str = "text", ends: str = SENTENCES, min_words: int = 5, passage: int = 50) -> DataFrame:
@@ -128,16 +140,20 @@ def unit_digests(docs: DataFrame, rank: str = "doc_id", text: str = "text", ends
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, places, found = [], [], []
+            rows, places, found = [], [np.zeros((0, 2), np.int64)], [np.zeros((2, 0), np.uint64)]
             for row, whole in enumerate(batch.column("text")):
-                whole, units = whole.as_py() or "", []
-                add_units(units, whole, 0, len(whole), levels, min_words)
-                units = dict.fromkeys([*units, *picked_runs(whole, passage)])
-                rows += [row] * len(units)
-                places += units
-                found += [blake2b(normalised(whole[a:b]).encode("utf-8", "surrogatepass"), digest_size=16).digest() for a, b in units]
-            kept = batch.select(["rank", "copy"]).take(pa.array(rows, pa.int64()))
-            numbers = [*np.array(places, np.int64).reshape(-1, 2).T, *np.frombuffer(b"".join(found), np.int64).reshape(-1, 2).T]
+                whole, units = whole.as_py(), []
+                if not whole:
+                    continue
+                words = TextWords(whole)
+                add_units(units, whole, words, 0, len(whole), levels, min_words)
+                units = np.array(list(dict.fromkeys([*units, *picked_runs(words, passage)])), np.int64).reshape(-1, 2)
+                rows.append((row, len(units)))
+                places.append(units)
+                found.append(np.stack(words.digests(units)))
+            at = np.repeat(*np.array(rows, np.int64).reshape(-1, 2).T)
+            kept = batch.select(["rank", "copy"]).take(pa.array(at))
+            numbers = [*np.concatenate(places).T, *np.concatenate(found, 1).view(np.int64)]
             yield pa.RecordBatch.from_arrays([*kept.columns, *(pa.array(np.ascontiguousarray(x)) for x in numbers)],
                                              ["rank", "copy", "start", "end", "low", "high"])
 
@@ -191,10 +207,10 @@ def without_repeats(docs: DataFrame, rank: str = "doc_id", text: str = "text", r
     merged = F.udf(apart, f"array<struct<start:bigint,end:bigint,first_rank:{kind}>>", useArrow=True)
     gone = (repeated_units(docs, rank, text, **how).groupBy("rank", "copy")
             .agg(F.collect_list(F.struct("start", "end", "first_rank")).alias("gone")).withColumn("gone", merged("gone")))
-    copy, key = free_name(docs, "copy"), free_name(docs, "key")
+    copy, key_rank, key_copy, spans_gone = (free_name(docs, n) for n in ("copy", "key_rank", "key_copy", "gone"))
     joined = docs.withColumn(copy, F.xxhash64(text)).join(
-        gone.select(F.col("rank").alias(f"{key}_rank"), F.col("copy").alias(f"{key}_copy"), F.col("gone").alias(f"{key}_gone")),
-        F.col(rank).eqNullSafe(F.col(f"{key}_rank")) & (F.col(copy) == F.col(f"{key}_copy")), "left")
+        gone.select(F.col("rank").alias(key_rank), F.col("copy").alias(key_copy), F.col("gone").alias(spans_gone)),
+        F.col(rank).eqNullSafe(F.col(key_rank)) & (F.col(copy) == F.col(key_copy)), "left")
 
     @F.udf("string", useArrow=True)
     def cut(whole, spans):
@@ -206,5 +222,5 @@ def without_repeats(docs: DataFrame, rank: str = "doc_id", text: str = "text", r
             at = span["end"] + (whole[span["end"]:span["end"] + 1] in ("\n", " "))
         return "".join(kept) + whole[at:]
 
-    columns = [cut(F.col(text), F.col(f"{key}_gone")).alias(c) if c == text else F.col(c) for c in docs.columns]
-    return joined.select(*columns, F.col(f"{key}_gone").alias(removed))
+    columns = [cut(F.col(text), F.col(spans_gone)).alias(c) if c == text else F.col(c) for c in docs.columns]
+    return joined.select(*columns, F.col(spans_gone).alias(removed))
