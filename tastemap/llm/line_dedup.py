@@ -56,13 +56,13 @@ class TextWords:
         inside = np.concatenate([[False], _IN_WORD[np.minimum(codes, 128)], [False]])
         edge = inside[1:] != inside[:-1]
         begins = edge & inside[1:]
-        self.runs, self.unspaced = np.flatnonzero(begins), None
+        self.runs, self.unspaced = begins.cumsum(), None  # how many begin up to each place
         if not text.isascii():
             alone = np.zeros(len(inside), bool)
             for first, last in UNSPACED:
                 alone[1:-1] |= (codes >= first) & (codes <= last)
             if alone.any():
-                self.unspaced = np.flatnonzero(alone[1:-1])
+                self.unspaced = alone[1:].cumsum()
                 edge |= alone[1:] | alone[:-1]
                 begins = edge & inside[1:]
         self.starts, self.ends = np.flatnonzero(begins), np.flatnonzero(edge & inside[:-1])
@@ -70,8 +70,10 @@ class TextWords:
 
     def length(self, start: int, stop: int) -> int:
         """The number of words of text[start:stop], which begins and ends between words."""
-        n = int(self.runs.searchsorted(stop) - self.runs.searchsorted(start))
-        return n if self.unspaced is None else n + int(self.unspaced.searchsorted(stop) - self.unspaced.searchsorted(start)) // 2
+        if start == stop:
+            return 0
+        among = lambda counts: counts.item(stop - 1) - (counts.item(start - 1) if start else 0)
+        return among(self.runs) + (among(self.unspaced) // 2 if self.unspaced is not None else 0)
 
     def digests(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """128 bits for the words of each (start, end), in two halves."""
