@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tastemap.operators import catalog, cells, extract, hybrid, indexing, integrity, prune, split
 from tastemap.operators import evaluation, factors, layouts, neighbours, summaries, training
-from tastemap.operators import backtest, incremental, newcomers, tuning
+from tastemap.operators import backtest, incremental, newcomers, next_box, refresh, return_lag, tuning
 from tastemap.plans.run import RecommenderRun
 from tastemap.session import cut_lineage, ensure_checkpoint_dir
 from tastemap.sources import ingest
@@ -87,6 +87,12 @@ def repeat_cohort_stream(spark: SparkSession, root: str, folder: str | None = No
     return cohort.current_cohort(spark, root, folder)
 
 
+def return_lag_report(spark: SparkSession, root: str, as_of: str = "2026-12-31") -> DataFrame:
+    """How many pieces that count as kept after 1 to 12 weeks are returned later."""
+    t = SourceTables(spark, root)
+    return return_lag.return_lag_report(t.boxes, t.shop_orders, t.line_items, t.inventory_units, t.return_items, t.product_variants, as_of=as_of)
+
+
 # pruning ----------------------------------------------------------------------------------
 def core_prune(spark: SparkSession, root: str) -> DataFrame:
     """The 8/8 core of the cohort rows, counting repeated purchases."""
@@ -335,6 +341,15 @@ def recommend_new_kids(spark: SparkSession, root: str, epochs: int = TRAINED) ->
                                         state, run.kept_weighted)
 
 
+def recommend_next_box(spark: SparkSession, root: str, epochs: int = TRAINED) -> DataFrame:
+    """Twenty new items for every kid with a known size, each as a live variant in that size."""
+    run = RecommenderRun(spark, root)
+    model = training.model_of(training.fit(run.index, run.train, epochs))
+    bias = model.where("side = 'user'").select(F.col("idx").alias("user_idx"), "bias")
+    return next_box.recommend_next_box(*factors.scoring_factors(model), bias, run.index, run.train, run.tables.kid_profiles,
+                                       run.tables.product_variants, run.tables.variant_sizes)
+
+
 def compare_models(spark: SparkSession, root: str, epochs: int = TRAINED) -> DataFrame:
     """The plain model, the one with features, and a ranking by kept pieces, on the same held-out purchases."""
     run = RecommenderRun(spark, root)
@@ -352,6 +367,20 @@ def backtest_over_time(spark: SparkSession, root: str, epochs: int = TRAINED, cu
     return backtest.backtest(kept, t.kid_profiles, t.boxes, cutoffs, epochs)
 
 
+def refresh_model(spark: SparkSession, root: str, as_of: str, folder: str, epochs: int = TRAINED) -> DataFrame:
+    """Bring the recommender stored in ``folder`` up to date with the source files that have arrived.
+
+    Merges new and returned purchases into the stored ones, prunes them, numbers what is new and
+    trains on. Returns every number with its kid or item and its vector.
+    """
+    kept = purchases.refresh_kept(spark, root, f"{folder}/kept", as_of)
+    t = SourceTables(spark, root)
+    cohort_rows = extract.repeat_cohort_weighted(kept, t.kid_profiles, t.boxes)
+    core = prune.prune_pairs(prune.pair_counts(cohort_rows, weight="n")).pairs
+    stored = refresh.refresh_model(cut_lineage(core), f"{folder}/model", as_of, epochs)
+    return stored.select("side", "idx", "uid", "mid", "first_as_of", "active", "factors", "bias")
+
+
 # product map ------------------------------------------------------------------------------
 LAYOUT_NEIGHBOURS = 150
 

@@ -409,3 +409,28 @@ WITH times AS (
   FROM boxes WHERE state = 'final' AND kid_profile_id IN (SELECT id FROM kid_profiles))
 SELECT DISTINCT uid, approved_at AS qualifying_at FROM times WHERE place = 2
 """
+
+RETURN_LAG_REPORT_SQL = """
+WITH pieces AS (
+  SELECT u.id AS unit_id, CAST(b.approved_at AS DATE) AS day
+  FROM boxes b JOIN shop_orders o ON o.id = b.order_id JOIN line_items l ON l.order_id = o.id
+  JOIN inventory_units u ON u.line_item_id = l.id JOIN product_variants v ON v.id = l.variant_id
+  WHERE b.state = 'final' AND b.approved_at > TIMESTAMP '2017-01-01' AND b.approved_at < TIMESTAMP '2026-10-08'
+    AND v.sku <> 'Z00000-K00-A'),
+seen AS (
+  SELECT lag_weeks, p.unit_id, r.id AS return_id, r.reception_status = 'expired' AS expired,
+    r.created_at < day + CAST(7 * lag_weeks + 1 AS INTEGER) AS early, day
+  FROM (SELECT DISTINCT * FROM pieces) p CROSS JOIN range(1, 13) w(lag_weeks)
+  LEFT JOIN return_items r ON r.inventory_unit_id = p.unit_id),
+judged AS (
+  SELECT lag_weeks, unit_id, day,
+    count(return_id) FILTER (early) = 0 OR coalesce(bool_or(expired) FILTER (early), false) AS kept,
+    count(return_id) = 0 OR coalesce(bool_or(expired), false) AS ends
+  FROM seen GROUP BY ALL)
+SELECT CAST(w.lag_weeks AS INTEGER) AS lag_weeks, count(unit_id) AS n_pieces, count(*) FILTER (kept) AS n_kept,
+  count(*) FILTER (kept AND NOT ends) AS n_wrong,
+  CASE WHEN count(*) FILTER (kept) > 0 THEN count(*) FILTER (kept AND NOT ends) / count(*) FILTER (kept) END AS wrong_share
+FROM range(1, 13) w(lag_weeks) LEFT JOIN (
+  SELECT j.* FROM judged j JOIN pieces p ON p.unit_id = j.unit_id AND p.day = j.day) USING (lag_weeks)
+GROUP BY 1
+"""
