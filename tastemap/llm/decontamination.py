@@ -1,20 +1,23 @@
 """Training passages that copy benchmark items, also when words were changed.
 
-Every run of three words of an item is a possible seed. Seeds are the rare ones: those whose
-words, by their shares of the whole corpus, would meet by chance less than once in a billion
-words. A document that has a seed is aligned with the item around it (Smith-Waterman over
-words), and the score is the share of the item that the best alignment covers.
-
-Items are handled in blocks of a fixed number; each block is sent to all tasks, which search
-all documents for it. Words are compared in lower case, without ASCII punctuation. An item
-without a rare run uses all its runs; one without words matches nothing. Null texts are
-empty. A document or item that occurs twice is reported for each copy.
+Every run of three words of an item is a possible seed. Seeds are the rare ones, whose words, by
+their shares of the whole corpus, would meet by chance less than once in a billion words, and
+beside them the rarest of every few runs, so that no stretch of an item is without one. Seeds are
+joined with the runs of all documents. Around each seed that they share, the item is aligned with
+the document (Smith-Waterman over words). The score is the share of the item that the best
+alignment covers; a long enough excerpt counts too, whatever its share.
+
+Tasks hold no items while they read documents, only a filter of bounded size that drops nearly all
+runs which are no seeds. So any number of items takes two passes over the texts.
+
+Words are compared in lower case, without ASCII punctuation. An item of one or two words is found
+where these are rare, or where a document has no other words; one without words matches nothing.
+Null texts are empty. A document or item that occurs twice is reported for each copy.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,65 +25,112 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tastemap.llm.hash_filter import HashFilter
+from tastemap.llm.spread import spread_join
 from tastemap.llm.text_arrays import SPACES, Words, byte_map, chunks, shingles
+from tastemap.session import cut_lineage
 
 SEED_WORDS = 3
 RARE = 1e-9
+#: Of so many runs in a row, one is a seed at least.
+STRETCH = 8
 #: Share of an item that an alignment must cover, net of changed, added and lost words.
 LEAST_SCORE = 0.5
-BLOCK_ITEMS = 20_000
+#: Words of an excerpt that count whatever the item's length, net likewise.
+EXCERPT = 40
 #: Places by which an alignment may drift from its seed.
 DRIFT = 16
 
 _TABLE = byte_map(separators=SPACES + bytes(b for b in range(33, 127) if not chr(b).isalnum()))
 
 
-class Items:
-    """The words of a block of items and, once `pick_seeds` has run, their rare runs."""
-
-    def __init__(self, texts: pa.Array):
-        self.words = []
-        for chunk in chunks(texts):
-            found = Words(chunk, _TABLE)
-            self.words += np.split(found.hashes, found.first[1:-1])
-        self.vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.words]))
-
-    def pick_seeds(self, counts: np.ndarray, total: int) -> None:
-        """Seeds in the order of their hashes, each with its item and its place there."""
-        share = np.maximum(counts, 1) / max(total, 1)
-        seeds, items, places = [], [], []
-        for i, words in enumerate(self.words):
-            runs, _ = shingles(words, np.array([0, len(words)]), SEED_WORDS)
-            chance = share[np.searchsorted(self.vocabulary, words)]
-            together = np.array([np.prod(chance[k:k + SEED_WORDS]) for k in range(len(runs))])
-            rare = np.flatnonzero(together < RARE) if (together < RARE).any() else np.arange(len(runs))
-            seeds.append(runs[rare])
-            items.append(np.full(len(rare), i))
-            places.append(rare)
-        seeds = np.concatenate([np.zeros(0, np.uint64), *seeds])
-        order = np.argsort(seeds, kind="stable")
-        self.seeds = seeds[order]
-        self.items, self.places = (np.concatenate([np.zeros(0, np.int64), *x])[order] for x in (items, places))
-
-    def search(self, texts: pa.Array) -> Iterator[tuple[int, int, float]]:
-        """(row, item, score) for each text and each item that it has a seed of."""
-        for chunk in chunks(texts):
-            found = Words(chunk, _TABLE)
-            runs, bounds = shingles(found.hashes, found.first, SEED_WORDS)
-            low = np.searchsorted(self.seeds, runs)
-            hit = np.flatnonzero(self.seeds[np.minimum(low, len(self.seeds) - 1)] == runs)
-            n = np.searchsorted(self.seeds, runs[hit], "right") - low[hit]
-            seed = np.repeat(low[hit] - np.cumsum(n) + n, n) + np.arange(n.sum())
-            text = np.repeat(np.searchsorted(bounds, hit, "right") - 1, n)
-            begin = np.repeat(hit, n) - bounds[text] - self.places[seed]  # where the item would begin in the text
-            spots = np.unique(np.stack([text, self.items[seed], begin // DRIFT], 1), axis=0)
-            best: dict[tuple[int, int], float] = {}
-            for i, item, step in spots.tolist():
-                words, start = self.words[item], found.first[i] + step * DRIFT
-                near = found.hashes[max(start - DRIFT, found.first[i]):min(start + len(words) + 2 * DRIFT, found.first[i + 1])]
-                best[i, item] = max(best.get((i, item), 0.0), alignment_score(words, near))
-            for (i, item), score in best.items():
-                yield chunk.rows.start + i, item, score
+def _lists(values: list[np.ndarray]) -> pa.Array:
+    """An Arrow column of lists of 64-bit integers."""
+    bounds = np.cumsum([0, *map(len, values)])
+    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(np.concatenate([np.zeros(0, np.int64), *(v.view(np.int64) for v in values)])))
+
+
+def _words(items: DataFrame) -> DataFrame:
+    """(item, id, words) with the hashes of each item's words."""
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch.column("text")):
+                found = Words(chunk, _TABLE)
+                rows = batch.slice(chunk.rows.start, len(chunk.bounds) - 1)
+                yield pa.RecordBatch.from_arrays([rows.column("item"), rows.column("id"), _lists(np.split(found.hashes, found.first[1:-1]))], ["item", "id", "words"])
+
+    return items.mapInArrow(listed, T.StructType([items.schema["item"], items.schema["id"], T.StructField("words", T.ArrayType(T.LongType()))]))
+
+
+def seeds_of(words: np.ndarray, chance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The seeds of an item and their places in it; `chance` is each word's share of the corpus."""
+    runs, _ = shingles(words, np.array([0, len(words)]), SEED_WORDS)
+    if len(words) < SEED_WORDS:  # the whole item is its only run; as a part of longer texts it must be rare
+        inside, _ = shingles(words, np.array([0, len(words)]), max(len(words), 1))
+        seeds = np.concatenate([runs, inside[:int(np.prod(chance) < RARE)]])
+        return seeds, np.zeros(len(seeds), np.int64)
+    together = np.array([np.prod(chance[k:k + SEED_WORDS]) for k in range(len(runs))])
+    rarest = [k + int(np.argmin(together[k:k + STRETCH])) for k in range(0, len(runs), STRETCH)]
+    places = np.union1d(np.flatnonzero(together < RARE), rarest).astype(np.int64)
+    return runs[places], places
+
+
+def _word_shares(docs: DataFrame, held: DataFrame) -> DataFrame:
+    """(word, share): how often each word of the items occurs among all words of `docs`."""
+    vocabulary = HashFilter(held.select(F.explode("words").alias("word")).distinct())
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch.column("text")):
+                words = Words(chunk, _TABLE).hashes
+                kinds, n = np.unique(words[vocabulary.places(words)], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array([*kinds.view(np.int64).tolist(), None], pa.int64()), pa.array([*n.tolist(), len(words)], pa.int64())], ["word", "n"])
+
+    counts = cut_lineage(docs.select("text").mapInArrow(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))  # a null word counts all
+    total = counts.where("word is null").first()
+    return counts.where("word is not null").select("word", (F.col("n") / max(total["n"] if total else 0, 1)).alias("share"))
+
+
+def _seeds(held: DataFrame, shares: DataFrame) -> DataFrame:
+    """(seed, item, place) for each seed of each item."""
+    def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item, places, words, chance in zip(*(batch.column(c) for c in ("item", "place", "word", "share"))):
+                order = np.argsort(places.values.to_numpy())
+                seeds, at = seeds_of(words.values.to_numpy()[order].view(np.uint64), chance.values.to_numpy()[order])
+                yield pa.RecordBatch.from_arrays([pa.array(seeds.view(np.int64)), pa.array(np.full(len(seeds), item.as_py())), pa.array(at)], ["seed", "item", "place"])
+
+    listed = held.select("item", F.posexplode("words").alias("place", "word")).join(shares, "word", "left")
+    # a word that no document has is as rare as can be
+    lists = [F.collect_list(F.coalesce(c, F.lit(0.0)) if c == "share" else F.col(c)).alias(c) for c in ("place", "word", "share")]
+    return listed.groupBy("item").agg(*lists).mapInArrow(picked, "seed long, item long, place long")
+
+
+def _hits(docs: DataFrame, seeds: DataFrame, sizes: list[int]) -> DataFrame:
+    """(id, words, seeds, places) of documents that seem to have seeds: all their words, and the runs in question."""
+    known = HashFilter(seeds.select("seed").distinct())
+
+    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch.column("text")):
+                found, texts, places, runs = Words(chunk, _TABLE), [], [], []
+                for size in sizes:
+                    hashes, bounds = shingles(found.hashes, found.first, size)
+                    at = known.places(hashes)
+                    texts.append(np.searchsorted(bounds, at, "right") - 1)
+                    places.append(at - bounds[texts[-1]])
+                    runs.append(hashes[at])
+                texts, places, runs = map(np.concatenate, (texts, places, runs))
+                order = np.argsort(texts, kind="stable")
+                rows, first = np.unique(texts[order], return_index=True)
+                if len(rows):
+                    words = [found.hashes[found.first[i]:found.first[i + 1]] for i in rows]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("id").take(pa.array(rows + chunk.rows.start)), _lists(words), *(_lists(np.split(x[order], first[1:])) for x in (runs, places))],
+                        ["id", "words", "seeds", "places"])
+
+    lists = [T.StructField(c, T.ArrayType(T.LongType())) for c in ("words", "seeds", "places")]
+    return docs.mapInArrow(searched, T.StructType([docs.schema["id"], *lists]))
 
 
 def alignment_score(item: np.ndarray, text: np.ndarray) -> float:
@@ -98,45 +148,30 @@ def alignment_score(item: np.ndarray, text: np.ndarray) -> float:
     return best / max(len(item), 1)
 
 
+def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pairs = zip(batch.column("wanted"), batch.column("near"))
+        scores = [alignment_score(item.values.to_numpy(), text.values.to_numpy()) for item, text in pairs]
+        yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("item"), pa.array(scores, pa.float64())], ["row", "item", "score"])
+
+
 def find_copies(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
-                item_text: str = "text", least: float = LEAST_SCORE, block: int = BLOCK_ITEMS) -> DataFrame:
-    """(doc_id, item_id, score) for each document that holds a copy of an item."""
+                item_text: str = "text", least: float = LEAST_SCORE, excerpt: int = EXCERPT) -> DataFrame:
+    """(doc_id, item_id, score) for each document that holds a copy of an item, or an excerpt of so many words."""
     given = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    out = T.StructType([T.StructField("doc_id", docs.schema[doc_id].dataType), T.StructField("item_id", items.schema[item_id].dataType), T.StructField("score", T.DoubleType())])
     chosen = items.select(F.col(item_id).alias("id"), F.col(item_text).alias("text")).where("text is not null")
-    blocks = -(-chosen.count() // block)
-    parts = chosen.withColumn("part", F.pmod(F.xxhash64("id", "text"), F.lit(max(blocks, 1))))
-    found = [_copies(given, parts.where(F.col("part") == part).toArrow(), least, out) for part in range(blocks)]
-    return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], out)
-
-
-def _copies(docs: DataFrame, table: pa.Table, least: float, out: T.StructType) -> DataFrame:
-    items, ids = Items(table["text"].combine_chunks()), table["id"].combine_chunks()
-    vocabulary = items.vocabulary
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(vocabulary) + 1, np.int64)  # the last one counts all words
-        for batch in batches:
-            for chunk in chunks(batch.column("text")):
-                words = Words(chunk, _TABLE).hashes
-                at = np.searchsorted(vocabulary, words)
-                at = at[vocabulary[np.minimum(at, len(vocabulary) - 1)] == words]
-                counts[:-1] += np.bincount(at, minlength=len(vocabulary))[:len(vocabulary)]
-                counts[-1] += len(words)
-        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(counts)), pa.array(counts[counts > 0])], ["word", "n"])
-
-    if not len(vocabulary):
-        return docs.sparkSession.createDataFrame([], out)
-    sums = docs.select("text").mapInArrow(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(len(vocabulary) + 1, np.int64)
-    counts[sums["word"].to_numpy()] = sums["n"].to_numpy()
-    items.pick_seeds(counts[:-1], int(counts[-1]))
-
-    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hits = [hit for hit in items.search(batch.column("text")) if hit[2] >= least]
-            rows, found, scores = zip(*hits) if hits else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(rows, pa.int64())), ids.take(pa.array(found, pa.int64())), pa.array(scores, pa.float64())], out.names)
-
-    return docs.mapInArrow(searched, out)
+    held = cut_lineage(_words(cut_lineage(chosen.withColumn("item", F.monotonically_increasing_id()))).where(F.size("words") > 0))
+    seeds = cut_lineage(_seeds(held, _word_shares(given, held)))
+    short = held.select(F.size("words").alias("n")).where(F.col("n") < SEED_WORDS).distinct().collect()  # a row for each size
+    rows = cut_lineage(_hits(given, seeds, [SEED_WORDS, *(r.n for r in short)]).withColumn("row", F.monotonically_increasing_id()))
+
+    runs = rows.select("row", F.explode(F.arrays_zip("seeds", "places")).alias("run")).select("row", F.col("run.seeds").alias("seed"), F.col("run.places").alias("there"))
+    spots = spread_join(runs, seeds, ["seed"], "row").select("row", "item", F.floor((F.col("there") - F.col("place")) / DRIFT).alias("step")).distinct()
+    pairs = spread_join(spots, held.select("item", F.col("words").alias("wanted")), ["item"], "row")
+    begin = F.greatest((F.col("step") - 1) * DRIFT, F.lit(0))
+    end = (F.col("step") + 2) * DRIFT + F.size("wanted")
+    near = pairs.join(rows.select("row", "words"), "row").select("row", "item", "wanted", F.slice("words", (begin + 1).cast("int"), F.greatest(end - begin, F.lit(0)).cast("int")).alias("near"))
+    best = near.mapInArrow(_aligned, "row long, item long, score double").groupBy("row", "item").agg(F.max("score").alias("score"))
+    named = spread_join(best, held.select("item", F.col("id").alias("item_id"), F.size("words").alias("n")), ["item"], "row")
+    return (named.where((F.col("score") >= least) | (F.col("score") * F.col("n") >= excerpt))
+            .join(rows.select("row", F.col("id").alias("doc_id")), "row").select("doc_id", "item_id", "score"))

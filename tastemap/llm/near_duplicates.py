@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.llm.components import connected_components
+from tastemap.llm.spread import spread_join
 from tastemap.llm.text_arrays import Words, byte_map, chunks, mixed, shingles
 from tastemap.session import cut_lineage
 
@@ -41,20 +42,24 @@ BLOCK = 2_000_000
 _TABLE = byte_map()
 
 
-def _shuffled(x: np.ndarray) -> np.ndarray:
-    """A fixed permutation of the 32-bit integers, in place."""
+#: Odd factors of the two permutations: that which places shingles, and that which ranks places.
+PLACING, RANKING = (0x85EBCA6B, 0xC2B2AE35), (0x7FEB352D, 0x846CA68B)
+
+
+def _permuted(x: np.ndarray, factors: tuple[int, int]) -> np.ndarray:
+    """A permutation of the 32-bit integers, in place."""
     x ^= x >> np.uint32(16)
-    x *= np.uint32(0x7FEB352D)
+    x *= np.uint32(factors[0])
     x ^= x >> np.uint32(15)
-    x *= np.uint32(0x846CA68B)
+    x *= np.uint32(factors[1])
     x ^= x >> np.uint32(16)
     return x
 
 
 def signatures(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     """`size` coordinates for each set; sets begin at `starts` and are not empty."""
-    places = _shuffled((hashes >> np.uint64(32)).astype(np.uint32))
-    return np.stack([np.minimum.reduceat(_shuffled(places + np.uint32(shift)), starts) for shift in range(size)], 1)
+    places = _permuted((hashes >> np.uint64(32)).astype(np.uint32), PLACING)
+    return np.stack([np.minimum.reduceat(_permuted(places + np.uint32(shift), RANKING), starts) for shift in range(size)], 1)
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -176,5 +181,6 @@ def with_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     links = _links(sets.join(clusters, "id"), percent)
     components = connected_components(links).select(F.col("node").alias("id"), "component")
     named = classes.join(components, "id", "left").select("low", "high", "n", F.coalesce("component", "id").alias("component"))
-    return found.join(named, ["low", "high", "n"], "left").select(
-        "id", F.col("n").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))
+    rows = spread_join(found.where("id is not null"), named, ["low", "high", "n"], "id", "left")
+    return (rows.select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+            .union(found.where("id is null").select("id", "n", "id")))

@@ -8,11 +8,12 @@ Documents are sorted by id over all files. A record is
     checksum of the payload  4 bytes
 
 A checksum is a CRC-32, turned by 15 bits and moved by a constant, so that a checksum of data
-that holds checksums stays meaningful. The index has the file, offset and length of each
-record: readers can shuffle it and fetch records in any order.
+that holds checksums stays meaningful. The index is a Parquet table in the folder `index` beside
+the files. It has the file, offset and length of each record: readers can shuffle it and fetch
+records in any order.
 
 A null text is empty; its record holds the end id alone. A null id comes first. Rows of equal
-id follow each other in no certain order.
+id follow each other in the order of their texts.
 """
 
 from __future__ import annotations
@@ -28,13 +29,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from tastemap.llm.text_arrays import byte_map, chunks, range_hashes
-from tastemap.session import cut_lineage
 
 CHUNK = 1 << 21
 #: Characters at which some tokenizers cut a text, but a cut at ASCII white space might differ.
@@ -162,10 +162,9 @@ def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text",
                       end_id: int = 0, files: int | None = None) -> DataFrame:
-    """Write all texts to `folder`, a URI that every executor reaches, and return the index.
+    """Write all texts and their index to `folder`, a URI that every executor reaches, and return the index.
 
-    The index is (doc_id, file, offset, length, start, n_tokens); `start` counts the ids of all
-    documents before. A task writes under a name of its own and renames the file at the end, so
+    A task writes under a name of its own and renames the file at the end, so
     a task that is run again replaces its file with an equal one.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -192,13 +191,18 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, doc_id:
     store, path = _file_system(folder)
     store.create_dir(path)
     out = T.StructType([T.StructField("doc_id", kind), *(T.StructField(c, T.LongType()) for c in ("file", "offset", "length", "start", "n_tokens"))])
-    ordered = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).repartitionByRange(files, "id").sortWithinPartitions("id")
-    index = cut_lineage(ordered.mapInArrow(written, out))
-    before, starts = 0, []
+    ordered = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).repartitionByRange(files, "id").sortWithinPartitions("id", "text")
+    ordered.mapInArrow(written, out).write.parquet(f"{folder}/index")
+    return read_index(docs.sparkSession, folder)
+
+
+def read_index(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, file, offset, length, start, n_tokens) of each record; `start` counts the ids of all documents before."""
+    index, before, starts = spark.read.parquet(f"{folder}/index"), 0, []
     for file, n in sorted(tuple(r) for r in index.groupBy("file").agg(F.sum("n_tokens")).collect()):  # one row per file
         starts.append((file, before))
         before += n
-    bases = F.broadcast(docs.sparkSession.createDataFrame(starts, "file long, base long"))
+    bases = F.broadcast(spark.createDataFrame(starts, "file long, base long"))
     return index.join(bases, "file").select("doc_id", "file", "offset", "length", (F.col("start") + F.col("base")).alias("start"), "n_tokens")
 
 
@@ -229,8 +233,11 @@ def read_token_files(index: DataFrame, folder: str, ids: str = "ids") -> DataFra
 def with_digests(index: DataFrame, folder: str) -> DataFrame:
     """The index with n_tokens and ids_crc32 as the files have them, for comparing two copies.
 
-    The digest is the CRC-32 of all ids as little-endian 32-bit integers.
+    The digest is the CRC-32 of all ids as little-endian 32-bit integers. An index is small beside
+    its files, so its rows are dealt to as many tasks as a shuffle has.
     """
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    index = index.repartitionByRange(tasks, "file", "offset")
     kept = [c for c in index.columns if c not in ("n_tokens", "ids_crc32")]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -46,6 +46,18 @@ def test_near_duplicates_equal_brute_force(documents, prose, monkeypatch, block)
     assert {r.id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), wanted[i]) for i, s in sets.items()}
 
 
+def test_two_permutations_estimate_similarity():
+    random = np.random.default_rng(4)
+    shared, own = random.integers(0, 1 << 63, 3000, np.uint64), random.integers(0, 1 << 63, 2000, np.uint64)
+    flat = np.concatenate([shared, own[:1000], shared, own[1000:]])
+    first, second = near_duplicates.signatures(flat, np.array([0, 4000]), 2048)
+    assert np.mean(first == second) == pytest.approx(3000 / 5000, abs=0.05)
+    one = np.array([5 << 32], np.uint64)
+    places = near_duplicates._permuted(np.array([5], np.uint32), near_duplicates.PLACING)
+    ranked = [near_duplicates._permuted(places + np.uint32(k), near_duplicates.RANKING)[0] for k in range(4)]
+    assert near_duplicates.signatures(one, np.array([0]), 4)[0].tolist() == ranked
+
+
 def test_near_duplicates_of_nothing(documents):
     assert near_duplicates.with_components(documents([])).count() == 0
     row = near_duplicates.with_components(documents([(None, "a b", "s")])).first()
@@ -62,12 +74,30 @@ def test_benchmark_copies_are_found_when_edited(spark, documents, prose):
     items = spark.createDataFrame([(i, prose(1000 + i, 40, 5000)) for i in range(6)] + [(6, None), (7, "")], "item_id long, text string")
     at = lambda i, places: prose(i, 50, 5000) + " " + edited(prose(1000 + i, 40, 5000), places) + " " + prose(i + 50, 50, 5000)
     texts = [at(0, []), at(1, [5, 15, 25]).upper().replace(" ", ", "), at(2, range(0, 40, 8)), *(prose(i, 400, 5000) for i in range(200, 230)), None, ""]
-    found = decontamination.find_copies(documents(texts), items, block=4).collect()
+    found = decontamination.find_copies(documents(texts), items).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1), (2, 2)}
     assert {r.doc_id: r.score for r in found}[0] == 1
     assert decontamination.find_copies(documents(texts), items.limit(0)).count() == 0
 
 
+def test_short_items_and_long_excerpts_are_found(spark, documents, prose):
+    long = prose(2000, 300, 9000)
+    items = spark.createDataFrame([(0, long), (1, "zyx quibbleford"), (2, "no"), (3, "?!"), (None, "xylographic")], "item_id long, text string")
+    excerpt = " ".join(long.split()[100:200])
+    common = " ".join(f"{prose(i, 20)} no" for i in range(3000, 3400))
+    texts = [f"{prose(1)} {excerpt} {prose(2)}", f"{prose(3)} Zyx Quibbleford. {prose(4)}", common, "No!", f"{prose(5)} quibbleford zyx", f"xylographic {prose(6)}", *(prose(i, 900) for i in range(3500, 3600))]
+    found = {(r.doc_id, r.item_id): r.score for r in decontamination.find_copies(documents([*texts, (0, texts[0], "again")]), items).collect()}
+    assert found.keys() == {(0, 0), (1, 1), (3, 2)} and found[0, 0] == pytest.approx(1 / 3, abs=0.02)
+
+
+def test_every_stretch_of_an_item_has_a_seed():
+    words, chance = np.arange(1, 61, dtype=np.uint64), np.full(60, 0.05)
+    chance[:20] = 1e-6
+    seeds, places = decontamination.seeds_of(words, chance)
+    assert set(range(18)) <= set(places.tolist()) and np.diff(places).max() < 2 * decontamination.STRETCH and places[-1] >= 56 - decontamination.STRETCH
+    assert len(seeds) == len(places) < 30
+
+
 def plain_alignment(a, b):
     h = np.zeros((len(a) + 1, len(b) + 1))
     for i in range(len(a)):
@@ -118,6 +148,8 @@ def test_token_files_round_trip(documents, prose, scratch):
     folder = f"{scratch}/tokens"
     index = token_files.write_token_files(documents(texts), folder, path, files=3)
     rows = {r.doc_id: r for r in token_files.read_token_files(index.orderBy("length"), folder).collect()}
+    again = token_files.read_index(index.sparkSession, folder)  # as another session finds it
+    assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, index.collect()), key=str)
     tokenizer, start = token_files.Tokenizer.from_file(path), 0
     for i, text in enumerate(texts):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
