@@ -11,8 +11,10 @@ Work is kept in proportion to the input:
 2. A set with more than a fifth of its shingles in no other candidate cannot reach a
    similarity of 0.8 with anything, so it leaves before any pair is looked at. The same holds
    for other thresholds.
-3. What is left is put in clusters of candidates. Tasks compare clusters, or pairs of blocks
-   of a large one, and return only links that join parts not joined yet, never all pairs.
+3. What is left is put in clusters of candidates. Tasks compare clusters, or blocks of a large
+   one, each with the cluster's first document, and return only links that join parts not joined
+   yet, never all pairs. Copies of one text are joined by then, however many there are. Blocks
+   are compared with each other only in large clusters that still have several parts.
 
 A null or empty text has no shingles and is linked with nothing. A text of fewer words than a
 shingle is one shingle. A row with a null id has a null component, and rows of equal id
@@ -36,8 +38,8 @@ from tastemap.session import cut_lineage
 
 #: 32 bands of 4 coordinates miss a pair of similarity 0.8 once in twenty million times.
 BANDS, ROWS = 32, 4
-#: Shingles that one block of a cluster holds about.
-BLOCK = 2_000_000
+#: Shingles that one block of a cluster holds about, and one that is compared with other blocks.
+BLOCK, LARGE_BLOCK = 100_000, 2_000_000
 
 _TABLE = byte_map()
 
@@ -110,18 +112,18 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(listed, "id long, shingles array<long>")
 
 
-def joining_links(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def joining_links(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, part: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links between sets with 100 * intersection >= percent * union that join separate parts.
 
-    Where both sides 0 and 1 occur, only links between them are looked for. Sets are taken by
+    `part` numbers what is joined already. Where there are two sides, only links between them are looked for. Sets are taken by
     size, and each meets the next ones as long as their size allows a link.
     """
     order = np.argsort([len(s) for s in sets], kind="stable")
-    ids, side, sets = ids[order], side[order], [sets[i] for i in order]
+    ids, side, part, sets = ids[order], side[order], part[order], [sets[i] for i in order]
     size = np.array([len(s) for s in sets])
     starts = np.concatenate([[0], np.cumsum(size)])
     _, flat = np.unique(np.concatenate(sets), return_inverse=True)
-    mark, part, links = np.zeros(flat.max() + 1, bool), np.arange(len(sets)), []
+    mark, links = np.zeros(flat.max() + 1, bool), []
     both = len(set(side)) > 1
     for i in range(len(sets) - 1):
         end = int(np.searchsorted(size, size[i] * 100 // percent, "right"))
@@ -142,18 +144,37 @@ def joining_links(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, per
     return links
 
 
-def _links(clusters: DataFrame, percent: int) -> DataFrame:
-    """Links inside each cluster of (cluster, id, shingles), from tasks of one or two blocks."""
-    sizes = clusters.groupBy("cluster").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK).cast("int").alias("blocks"))
-    dealt = clusters.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+def _in_blocks(clusters: DataFrame, size: int) -> DataFrame:
+    """Add the number of blocks of each row's cluster, and the row's own block, to (cluster, id, n)."""
+    sizes = clusters.groupBy("cluster").agg(F.ceil(F.sum("n") / size).cast("int").alias("blocks"))
+    return spread_join(clusters, sizes, ["cluster"], "id").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
 
+
+def _compared(rows: DataFrame, group: list[str], percent: int) -> DataFrame:
+    """Links (a, b) inside each group of rows with id, shingles, block and part."""
     def compared(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         sets = [np.asarray(s, np.int64) for s in rows["shingles"]]
-        return pd.DataFrame(joining_links(rows["id"].to_numpy(), sets, rows["block"].to_numpy(), percent), columns=["a", "b"], dtype="int64")
+        return pd.DataFrame(joining_links(rows["id"].to_numpy(), sets, rows["block"].to_numpy(), rows["part"].to_numpy(copy=True), percent), columns=["a", "b"], dtype="int64")
+
+    return rows.select(*group, "id", "shingles", "block", "part").groupBy(*group).applyInPandas(compared, "a long, b long")
+
 
-    pairs = [F.col("cluster"), F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")]
-    return dealt.groupBy(*pairs).applyInPandas(compared, "a long, b long")
+def _linked(clusters: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(node, component) of the links inside each cluster of (cluster, id), with the shingles of each id in `sets`."""
+    dealt = cut_lineage(_in_blocks(clusters.join(sets.select("id", F.size("shingles").alias("n")), "id"), BLOCK))
+    every = F.when(F.col("id") == F.col("cluster"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
+    rows = dealt.select("cluster", "id", F.explode(every).alias("group"), F.lit(0).alias("block"), F.col("id").alias("part"))
+    links = cut_lineage(_compared(sets.join(rows, "id"), ["cluster", "group"], percent))
+    joined = connected_components(links)
+    large = (dealt.where("blocks > 1").join(joined, F.col("id") == F.col("node"), "left")
+             .select("cluster", "id", "n", F.coalesce("component", "id").alias("part")))
+    apart = large.groupBy("cluster").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most").select("cluster")
+    still = cut_lineage(spread_join(large, apart, ["cluster"], "id"))
+    if still.isEmpty():
+        return joined
+    rows = _in_blocks(still, LARGE_BLOCK).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = rows.withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
+    return connected_components(links.union(_compared(sets.join(rows, "id"), ["cluster", "first", "second"], percent)))
 
 
 def with_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80,
@@ -178,8 +199,7 @@ def with_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     shared = entries.groupBy("band", "bucket").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
     near = entries.join(shared, ["band", "bucket"]).select(F.col("id").alias("a"), F.col("least").alias("b"))
     clusters = connected_components(near).select(F.col("node").alias("id"), F.col("component").alias("cluster"))
-    links = _links(sets.join(clusters, "id"), percent)
-    components = connected_components(links).select(F.col("node").alias("id"), "component")
+    components = _linked(clusters, sets, percent).select(F.col("node").alias("id"), "component")
     named = classes.join(components, "id", "left").select("low", "high", "n", F.coalesce("component", "id").alias("component"))
     rows = spread_join(found.where("id is not null"), named, ["low", "high", "n"], "id", "left")
     return (rows.select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))

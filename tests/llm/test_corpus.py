@@ -33,9 +33,10 @@ def edited(text, places):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 900])
-def test_near_duplicates_equal_brute_force(documents, prose, monkeypatch, block):
+@pytest.mark.parametrize("block, large", [(near_duplicates.BLOCK, near_duplicates.LARGE_BLOCK), (300, 900)])
+def test_near_duplicates_equal_brute_force(documents, prose, monkeypatch, block, large):
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    monkeypatch.setattr(near_duplicates, "LARGE_BLOCK", large)
     base = prose(1, 100)
     texts = [None, "", "one", "One", "one two", base, base.upper(), *(edited(base, range(k, 100, 100 // (k % 6 + 1))) for k in range(2, 40)),
              *(prose(i, 40) for i in range(100, 120)), edited(prose(100, 40), [39]), base[: len(base) // 2]]
