@@ -33,7 +33,7 @@ CHUNK_USERS = 256
 # scores closer than this count as equal when comparing a positive with a negative
 SCORE_TOLERANCE = 1e-9
 
-_TOPK_SCHEMA = T.StructType([T.StructField("user_idx", T.LongType()),
+TOPK_SCHEMA = T.StructType([T.StructField("user_idx", T.LongType()),
                              T.StructField("item_idx", T.LongType()),
                              T.StructField("score", T.DoubleType())])
 _AUC_SCHEMA = T.StructType([T.StructField("user_idx", T.LongType()),
@@ -146,7 +146,7 @@ def best_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return rows[keep], cols[keep]
 
 
-def _top_k_kernel(k: int):
+def top_k_kernel(k: int):
     def kernel(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         if users.empty or items.empty:
             return pd.DataFrame({"user_idx": [], "item_idx": [], "score": []})
@@ -208,7 +208,7 @@ def top_k_items(user_factors: DataFrame, item_factors: DataFrame, k: int,
     items = _item_blocks(item_factors, n_ub, n_ib)
     candidates = (users.select("ub", "ib", "user_idx", "factors", "skip").groupBy("ub", "ib")
                   .cogroup(items.select("ub", "ib", "item_idx", "factors").groupBy("ub", "ib"))
-                  .applyInPandas(_top_k_kernel(k), _TOPK_SCHEMA))
+                  .applyInPandas(top_k_kernel(k), TOPK_SCHEMA))
     by_user = Window.partitionBy("user_idx").orderBy(F.col("score").desc(), "item_idx")
     return (candidates.withColumn("rank", F.row_number().over(by_user))
             .where(F.col("rank") <= k))

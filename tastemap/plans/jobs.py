@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemap.operators import catalog, cells, extract, hybrid, indexing, integrity, prune, split
+from tastemap.operators import bounded_search, catalog, cells, core_changes, extract, hybrid, indexing, integrity, prune, split
 from tastemap.operators import evaluation, factors, layouts, neighbours, summaries, training
 from tastemap.operators import backtest, incremental, newcomers, next_box, refresh, return_lag, tuning
 from tastemap.plans.run import RecommenderRun
@@ -99,6 +99,19 @@ def core_prune(spark: SparkSession, root: str) -> DataFrame:
     return extract.expand_bag(RecommenderRun(spark, root).pruned_weighted)
 
 
+def core_prune_incremental(spark: SparkSession, root: str, runs: tuple[str, ...] = INCREMENTAL_RUNS, folder: str | None = None) -> DataFrame:
+    """The 8/8 core (uid, mid, n) after one refresh per as_of date, each from the purchases that changed."""
+    folder = folder or incremental.new_table_folder(spark, "kept")
+    before = core = spark.createDataFrame([], "uid bigint, mid string, n bigint")
+    t = SourceTables(spark, root)
+    for as_of in runs:
+        kept = purchases.refresh_kept(spark, root, folder, as_of)
+        now = cut_lineage(prune.pair_counts(extract.repeat_cohort_weighted(kept, t.kid_profiles, t.boxes), weight="n"))
+        core = core_changes.updated_core(core, now, cut_lineage(core_changes.changed_pairs(before, now)))
+        before = now
+    return core
+
+
 def core_prune_distinct(spark: SparkSession, root: str) -> DataFrame:
     """The 8/8 core counting distinct partners rather than rows."""
     return extract.expand_bag(RecommenderRun(spark, root, distinct=True).pruned_weighted)
@@ -350,6 +363,14 @@ def recommend_next_box(spark: SparkSession, root: str, epochs: int = TRAINED) ->
                                        run.tables.product_variants, run.tables.variant_sizes)
 
 
+def recommend_all_kids(spark: SparkSession, root: str, epochs: int = TRAINED) -> DataFrame:
+    """Twenty new items for every kid from the trained model, without scoring every item for it."""
+    run = RecommenderRun(spark, root)
+    users, items = factors.scoring_factors(training.model_of(training.fit(run.index, run.train, epochs)))
+    top, _ = bounded_search.top_k_items(users, items, evaluation.RECOMMEND_K, run.matrix)
+    return (top.join(indexing.user_ids(run.index), "user_idx").join(indexing.item_ids(run.index), "item_idx").select("uid", "mid", "score", "rank"))
+
+
 def compare_models(spark: SparkSession, root: str, epochs: int = TRAINED) -> DataFrame:
     """The plain model, the one with features, and a ranking by kept pieces, on the same held-out purchases."""
     run = RecommenderRun(spark, root)
@@ -448,3 +469,12 @@ def approx_knn_graph(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     _, items = run.stand_in
     vectors = indexing.item_ids(run.index).join(items, "item_idx")
     return cells.approx_knn_graph(vectors.select("mid", F.col("factors").alias("vector")), k)
+
+
+def map_catalogue(spark: SparkSession, root: str, epochs: int = TRAINED) -> DataFrame:
+    """Every surviving item with its trained vector, its image and its place on one t-SNE map of them all."""
+    run = RecommenderRun(spark, root)
+    items = factors.item_factors(training.model_of(training.fit(run.index, run.train, epochs)))
+    vectors = cut_lineage(indexing.item_ids(run.index).join(items, "item_idx").select("mid", F.col("factors").alias("vector")))
+    images = catalog.item_images(run.tables.shots, run.tables.product_variants, run.pairs.select("mid"))
+    return vectors.join(layouts.map_of_vectors(vectors), "mid").join(images, "mid", "left").select("mid", "url", "vector", "x", "y")

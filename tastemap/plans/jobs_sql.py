@@ -382,6 +382,9 @@ SELECT src, dst, distance, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank
 KEPT_INTERACTIONS_INCREMENTAL_SQL = KEPT_INTERACTIONS_SQL.replace(
     "current_date", "DATE '2026-12-31'")
 
+CORE_PRUNE_INCREMENTAL_SQL = ("WITH " + PRUNED + "\nSELECT uid, mid, count(*) AS n FROM pruned GROUP BY uid, mid").replace(
+    "current_date", "DATE '2026-12-31'")
+
 _INGESTED = ["kid_profiles", "boxes", "shop_orders", "line_items", "inventory_units",
              "return_items", "product_variants", "variant_sizes", "variant_genders", "shots",
              "property_names", "product_properties"]
