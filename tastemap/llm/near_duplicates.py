@@ -115,8 +115,10 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
 def joining_links(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, part: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links between sets with 100 * intersection >= percent * union that join separate parts.
 
-    `part` numbers what is joined already. Where there are two sides, only links between them are looked for. Sets are taken by
-    size, and each meets the next ones as long as their size allows a link.
+    `part` numbers what is joined already. Where there are two sides, only links between them are
+    looked for. Sets are taken by size, and each meets the next ones as long as their size allows a link.
+    If nothing was joined before, each set is returned with the least id of its part instead, which
+    joins the same parts and leaves less to do for whoever follows the links.
     """
     order = np.argsort([len(s) for s in sets], kind="stable")
     ids, side, part, sets = ids[order], side[order], part[order], [sets[i] for i in order]
@@ -124,7 +126,7 @@ def joining_links(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, par
     starts = np.concatenate([[0], np.cumsum(size)])
     _, flat = np.unique(np.concatenate(sets), return_inverse=True)
     mark, links = np.zeros(flat.max() + 1, bool), []
-    both = len(set(side)) > 1
+    both, fresh = len(set(side)) > 1, len(set(part)) == len(part)
     for i in range(len(sets) - 1):
         end = int(np.searchsorted(size, size[i] * 100 // percent, "right"))
         apart = part[i + 1:end] != part[i]
@@ -141,6 +143,9 @@ def joining_links(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, par
             if part[j] != part[i]:
                 links.append((int(ids[i]), int(ids[j])))
                 part[part == part[j]] = part[i]
+    if fresh:
+        least = pd.Series(ids).groupby(part).transform("min").to_numpy()
+        return list(zip(ids[ids != least].tolist(), least[ids != least].tolist()))
     return links
 
 
