@@ -22,7 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each round hangs the larger neighbours of every node, and then the node itself, on the
     least neighbour, until every component is a star around its least node. A node may have any
-    number of neighbours: no task gets all of them. Null ends and loops are ignored.
+    number of larger neighbours: no task gets all of them. The few smaller ones that the first step
+    leaves a node with meet in one task. Null ends and loops are ignored.
     """
     now = cut_lineage(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
     before = None
@@ -33,6 +34,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before = state
         both = _with_least(now.union(now.select("b", "a")))
         hung = cut_lineage(both.where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct())
-        ends = _with_least(hung).select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
+        ends = hung.join(hung.groupBy("a").agg(F.min("b").alias("least")), "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
         now = cut_lineage(ends.where("a > b").distinct())
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(now.select("b", "b").distinct())
