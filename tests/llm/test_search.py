@@ -36,6 +36,14 @@ def test_hard_negatives_equal_a_search_of_each_window(spark, monkeypatch, block)
     assert len(got) == len(set(map(tuple, got))) and set(map(tuple, got)) == plain_negatives(rows, anchors, 4, 6, 30, 90)
 
 
+def test_scores_of_large_components_are_exact(spark):
+    random = np.random.default_rng(3)
+    rows = [(i, i % 3, random.integers(-1 << 20, 1 << 29, 8).tolist(), "") for i in range(90)]  # scores up to 2 ** 61
+    anchors = {*range(0, 90, 9)}
+    got = hard_negatives.hard_negatives(spark.createDataFrame(rows, VECTORS), spark.createDataFrame([(a,) for a in anchors], "id long"), 4, 6, 30, 90).collect()
+    assert len(got) > 99 and set(map(tuple, got)) == plain_negatives(rows, anchors, 4, 6, 30, 90)
+
+
 def test_hard_negatives_of_nothing(spark):
     empty = spark.createDataFrame([], VECTORS)
     assert hard_negatives.hard_negatives(empty, empty.select("id")).count() == 0
