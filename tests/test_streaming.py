@@ -118,3 +118,10 @@ def test_cohort_times_are_corrected_by_late_boxes(spark, tmp_path):
         assert_same(jobs.repeat_cohort_stream(spark, exports.root, folder, files_at_once=1), duck_views(exports.root), jobs_sql.REPEAT_COHORT_STREAM_SQL)
     revised = spark.read.schema(cohort.LOG_SCHEMA).parquet(f"{folder}/log").where("revision > 1").count()
     assert revised > 0
+
+
+def test_following_purchases_holds_no_state_in_memory(spark, tmp_path):
+    running = purchases.follow_purchases(spark, data_dir("sf0.001"), str(tmp_path / "kept"))
+    running.awaitTermination()
+    progress = running.recentProgress
+    assert sum(p["numInputRows"] for p in progress) > 0 and not any(p["stateOperators"] for p in progress)
